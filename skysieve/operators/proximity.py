@@ -7,7 +7,10 @@ the same time therefore meet in exactly one equi-join key
 ``(time, cx, cy, cz)``: A's own cell. The exact distance filter then runs only
 on neighbours, and no pair is found twice, so no ``distinct`` is needed.
 
-The join shuffles states on time and cell. Keys are spread over every time
+The join is pinned to a shuffled sort-merge join: both sides grow with the
+data, and a size estimate taken before the explode can be far too small, so
+a broadcast here could ship the whole state table through the driver. It
+shuffles states on time and cell. Keys are spread over every time
 step and every occupied cell, and a crowded cell (a cluster of objects flying
 together) is split by adaptive execution's skew handling. Only narrow columns
 (id, order key, time, position, cell) pass through the shuffle.
@@ -63,7 +66,7 @@ def close_pairs(states: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
         F.explode(touched).alias("cell")).select("*", "cell.*").drop("cell")
 
     dist = norm3(F.col("ax") - F.col("bx"), F.col("ay") - F.col("by"), F.col("az") - F.col("bz"))
-    joined = a.join(b, ["_t", "cx", "cy", "cz"]).where(F.col("a_ord") < F.col("b_ord"))
+    joined = a.join(b.hint("merge"), ["_t", "cx", "cy", "cz"]).where(F.col("a_ord") < F.col("b_ord"))
     return (joined.select(F.col("a_id").alias("id_A"), F.col("b_id").alias("id_B"),
                           F.col("_t").alias(time_col), dist.alias("distance_km"))
             .where(F.col("distance_km") < F.lit(float(radius_km))))
@@ -106,6 +109,6 @@ def pairs_with(states: DataFrame, watched_id: int, radius_km: float = SCREEN_RAD
         F.col("x_km").alias("bx"), F.col("y_km").alias("by"), F.col("z_km").alias("bz"),
         F.explode(touched).alias("cell")).select("*", "cell.*").drop("cell")
     dist = norm3(F.col("ax") - F.col("bx"), F.col("ay") - F.col("by"), F.col("az") - F.col("bz"))
-    return (a.join(b, ["_t", "cx", "cy", "cz"])
+    return (a.join(b.hint("merge"), ["_t", "cx", "cy", "cz"])
             .select("other_id", F.col("_t").alias(time_col), dist.alias("distance_km"))
             .where(F.col("distance_km") < F.lit(float(radius_km))))
