@@ -1,0 +1,93 @@
+"""Physical orbit propagation from element sets: two-body motion with secular J2 drift.
+
+Each object moves on its Keplerian ellipse (semi-major axis from the mean
+motion, eccentricity, inclination, RAAN, argument of perigee, mean
+anomaly), while the Earth's oblateness (J2) turns the node and the perigee
+and shifts the mean motion at their first-order secular rates. Drag,
+third bodies and the short-period terms of a full analytic theory are not
+modelled, so positions drift from a precision propagator over days, but the
+orbits are real ellipses in an inertial frame.
+
+Everything is column arithmetic inside the JVM. Kepler's equation is
+solved with a fixed number of Newton steps folded by ``aggregate`` over a
+short array, so each step refers to the previous one through a lambda
+variable instead of copying its whole expression.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: WGS-84 gravitational parameter, km^3/s^2; equatorial radius, km; and the J2 zonal coefficient.
+EARTH_MU = 398600.4418
+EARTH_RADIUS_KM = 6378.137
+EARTH_J2 = 1.08262668e-3
+#: Newton steps for Kepler's equation; ample for the eccentricities of low orbits.
+KEPLER_STEPS = 6
+
+ORBIT_ELEMENTS = ["epoch_offset_s", "mean_motion", "eccentricity", "inclination_deg", "raan_deg",
+                  "arg_perigee_deg", "mean_anomaly_deg"]
+
+
+def propagate(df: DataFrame, t_seconds: Column, prefix: str = "", out_prefix: str = "") -> DataFrame:
+    """Add ``<out_prefix>x_km .. vz_km_s`` at ``t_seconds`` from the ``<prefix>`` element columns.
+
+    ``t_seconds`` and ``<prefix>epoch_offset_s`` count seconds from the same
+    anchor. Working columns are dropped again.
+    """
+    def el(name: str) -> Column:
+        return F.col(f"{prefix}{name}")
+
+    w = f"_{out_prefix}k"
+    n = el("mean_motion") * F.lit(2.0 * math.pi / 86400.0)
+    e = el("eccentricity")
+    a = F.cbrt(F.lit(EARTH_MU) / (n * n))
+    inc = F.radians(el("inclination_deg"))
+    p = a * (F.lit(1.0) - e * e)
+    k = F.lit(1.5 * EARTH_J2 * EARTH_RADIUS_KM ** 2) * n / (p * p)
+    cos_i = F.cos(inc)
+    dt = t_seconds - el("epoch_offset_s")
+    out = df.withColumns({
+        f"{w}_a": a, f"{w}_n": n,
+        f"{w}_raan": F.radians(el("raan_deg")) - k * cos_i * dt,
+        f"{w}_argp": F.radians(el("arg_perigee_deg"))
+        + F.lit(0.5) * k * (F.lit(5.0) * cos_i * cos_i - F.lit(1.0)) * dt,
+        f"{w}_m": F.radians(el("mean_anomaly_deg"))
+        + (n + F.lit(0.5) * k * F.sqrt(F.lit(1.0) - e * e)
+           * (F.lit(3.0) * cos_i * cos_i - F.lit(1.0))) * dt,
+    })
+    mean_anomaly = F.col(f"{w}_m") % F.lit(2.0 * math.pi)
+    out = out.withColumn(f"{w}_E", F.aggregate(
+        F.array_repeat(F.lit(0), KEPLER_STEPS), mean_anomaly,
+        lambda ecc_anomaly, _: ecc_anomaly - (ecc_anomaly - e * F.sin(ecc_anomaly) - mean_anomaly)
+        / (F.lit(1.0) - e * F.cos(ecc_anomaly))))
+    big_e = F.col(f"{w}_E")
+    a_col = F.col(f"{w}_a")
+    root = F.sqrt(F.lit(1.0) - e * e)
+    e_dot = F.col(f"{w}_n") / (F.lit(1.0) - e * F.cos(big_e))
+    out = out.withColumns({
+        f"{w}_P": a_col * (F.cos(big_e) - e), f"{w}_Q": a_col * root * F.sin(big_e),
+        f"{w}_vP": -a_col * F.sin(big_e) * e_dot, f"{w}_vQ": a_col * root * F.cos(big_e) * e_dot,
+    })
+    o, g = F.col(f"{w}_raan"), F.col(f"{w}_argp")
+    cos_o, sin_o, cos_g, sin_g, sin_i = F.cos(o), F.sin(o), F.cos(g), F.sin(g), F.sin(inc)
+    px, py, pz = (cos_o * cos_g - sin_o * sin_g * cos_i, sin_o * cos_g + cos_o * sin_g * cos_i,
+                  sin_g * sin_i)
+    qx, qy, qz = (-cos_o * sin_g - sin_o * cos_g * cos_i, -sin_o * sin_g + cos_o * cos_g * cos_i,
+                  cos_g * sin_i)
+    out = out.withColumns({f"{w}_{c}": v for c, v in zip(
+        ("px", "py", "pz", "qx", "qy", "qz"), (px, py, pz, qx, qy, qz))})
+
+    def rot(c: str, along: str) -> Column:
+        return (F.col(f"{w}_P" if along == "r" else f"{w}_vP") * F.col(f"{w}_p{c}")
+                + F.col(f"{w}_Q" if along == "r" else f"{w}_vQ") * F.col(f"{w}_q{c}"))
+
+    out = out.withColumns({
+        f"{out_prefix}x_km": rot("x", "r"), f"{out_prefix}y_km": rot("y", "r"),
+        f"{out_prefix}z_km": rot("z", "r"), f"{out_prefix}vx_km_s": rot("x", "v"),
+        f"{out_prefix}vy_km_s": rot("y", "v"), f"{out_prefix}vz_km_s": rot("z", "v"),
+    })
+    return out.drop(*[c for c in out.columns if c.startswith(f"{w}_")])

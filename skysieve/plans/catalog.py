@@ -87,14 +87,18 @@ def latest_elements_upsert(spark: SparkSession, tables_dir: str, catalog_path: s
     return spark.read.parquet(f"{out}/catalog").select(*el.LATEST_COLUMNS)
 
 
-def leo_selection(spark: SparkSession, tables_dir: str, source_file: str,
+def leo_selection(spark: SparkSession, tables_dir: str, source_file: str | None = None,
                   mode: str = "checksum", cap: int | None = None) -> DataFrame:
-    """Low-orbit records of one file in file order, numbered from 0."""
+    """Low-orbit records of one file in file order, numbered from 0.
+
+    Without ``source_file`` the most recently landed file is used.
+    """
+    source_file = source_file or latest_landed_file(spark, tables_dir)
     records = cat.catalog_records(tables.read_tle_lines(spark, tables_dir), mode)
     return el.select_leo_from_file(records, source_file, cap)
 
 
-def duplicate_id_guard(spark: SparkSession, tables_dir: str, source_file: str,
+def duplicate_id_guard(spark: SparkSession, tables_dir: str, source_file: str | None = None,
                        mode: str = "checksum", cap: int | None = None) -> DataFrame:
     """Ids selected more than once; any row must stop screening."""
     return el.duplicate_ids(leo_selection(spark, tables_dir, source_file, mode, cap))

@@ -1,0 +1,87 @@
+"""Screening and refinement on physically propagated orbits instead of stand-in tracks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skysieve.functions.geometry import is_finite, norm3
+from skysieve.operators.features import add_features
+from skysieve.operators.propagation import ORBIT_ELEMENTS, propagate
+from skysieve.operators.proximity import SCREEN_RADIUS_KM, close_pairs, closest_per_pair
+from skysieve.operators.refine import EVENT_GATE_KM, FINE_FIRST_S, FINE_LAST_S
+from skysieve.operators.states import POSITION, VELOCITY
+from skysieve.operators.tracks import STEPS_PER_SLICE, anchor_of, n_steps, with_epoch_offset
+from skysieve.plans.tracks import empty_events, leo_catalog
+from skysieve.schemas import EVENT_COLUMNS
+from skysieve.session import new_run_dir, shuffle_partitions
+
+
+def propagated_states(objects: DataFrame, anchor_jd: float, horizon_days: float,
+                      step_s: int) -> DataFrame:
+    """One propagated position per object and coarse step, spread over time slices."""
+    total = n_steps(horizon_days, step_s)
+    n_slices = max(1, -(-total // STEPS_PER_SLICE))
+    prepared = with_epoch_offset(objects, anchor_jd).select("norad_id", *ORBIT_ELEMENTS)
+    sliced = (prepared
+              .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))))
+              .repartition(max(shuffle_partitions(objects.sparkSession), 1), "norad_id", "slice"))
+    first = F.col("slice") * F.lit(STEPS_PER_SLICE)
+    last = F.least(first + F.lit(STEPS_PER_SLICE - 1), F.lit(total - 1))
+    stepped = (sliced.withColumn("step", F.explode(F.sequence(first, last)))
+               .withColumn("step", F.col("step").cast("bigint")))
+    t = (F.col("step") * F.lit(int(step_s))).cast("double")
+    return propagate(stepped, t).select("norad_id", "step", *POSITION)
+
+
+def refine_propagated(candidates: DataFrame, objects: DataFrame, anchor_jd: float, step_s: int,
+                      first_s: int, last_s: int, gate_km: float) -> DataFrame:
+    """Closest one-second approach per candidate, propagating both objects at every second."""
+    els = objects.select("norad_id", *ORBIT_ELEMENTS)
+    side_a = els.select(F.col("norad_id").alias("id_A"), *[F.col(c).alias(f"a_{c}") for c in ORBIT_ELEMENTS])
+    side_b = els.select(F.col("norad_id").alias("id_B"), *[F.col(c).alias(f"b_{c}") for c in ORBIT_ELEMENTS])
+    fine = (candidates.select("id_A", "id_B", "step").join(side_a, "id_A").join(side_b, "id_B")
+            .select("*", F.explode(F.sequence(F.lit(first_s), F.lit(last_s))).alias("k")))
+    t = (F.col("step") * F.lit(int(step_s)) + F.col("k")).cast("double")
+    fine = propagate(propagate(fine, t, "a_", "a_"), t, "b_", "b_")
+    miss = norm3(*[F.col(f"a_{p}") - F.col(f"b_{p}") for p in POSITION])
+    rel_v = norm3(*[F.col(f"a_{v}") - F.col(f"b_{v}") for v in VELOCITY])
+    samples = fine.select("id_A", "id_B", "step", "k", miss.alias("d"), rel_v.alias("rv")) \
+        .where(is_finite(F.col("d")))
+    best = samples.groupBy("id_A", "id_B").agg(F.min(F.struct("d", "step", "k", "rv")).alias("m"))
+    seconds = (F.col("m.step") * F.lit(int(step_s)) + F.col("m.k")).cast("double")
+    return (best.where(F.col("m.d") < F.lit(float(gate_km)))
+            .select("id_A", "id_B",
+                    (F.lit(float(anchor_jd)) + seconds / F.lit(86400.0)).alias("tca_jd"),
+                    F.col("m.d").alias("miss_distance_km"),
+                    F.col("m.rv").alias("relative_velocity_km_s")))
+
+
+def screen_with_orbit_propagator(spark: SparkSession, tables_dir: str, horizon_days: float = 1.0,
+                                 step_s: int = 60, radius_km: float = SCREEN_RADIUS_KM,
+                                 gate_km: float = EVENT_GATE_KM,
+                                 output_dir: str | None = None) -> DataFrame:
+    """Labelled encounters of current low-orbit element sets on propagated orbits.
+
+    Same stages as the stand-in dataset job (coarse screen under
+    ``radius_km``, one-second refinement over -90..89 s, gate, features and
+    label), with positions from :func:`skysieve.operators.propagation.propagate`.
+    The grid starts at 00:00 UTC of the epoch day of the smallest id. The
+    candidates and events are written to the run folder.
+    """
+    out = output_dir or new_run_dir(spark, "events_propagated")
+    objects = leo_catalog(spark, tables_dir)
+    anchor = anchor_of(objects, "norad_id")
+    if anchor is None:
+        events = empty_events(spark)
+    else:
+        objects = with_epoch_offset(objects, anchor)
+        states = propagated_states(objects, anchor, horizon_days, step_s)
+        candidates = closest_per_pair(close_pairs(states, radius_km, "norad_id", "step"), "step")
+        candidates.write.parquet(f"{out}/candidates")
+        candidates = spark.read.parquet(f"{out}/candidates")
+        refined = refine_propagated(candidates, objects, anchor, step_s, FINE_FIRST_S,
+                                    FINE_LAST_S, gate_km)
+        events = add_features(refined, objects).select(*EVENT_COLUMNS)
+    events.write.parquet(f"{out}/events")
+    return spark.read.parquet(f"{out}/events")

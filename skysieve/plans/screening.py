@@ -54,10 +54,20 @@ def failed_tracks(spark: SparkSession, tables_dir: str, step_s: int = 60) -> Dat
     return st.failed_tracks(screening_states(spark, tables_dir, step_s))
 
 
-def pair_separation_series(spark: SparkSession, tables_dir: str, a: int, b: int,
-                           step_s: int = 60) -> DataFrame:
-    """Distance and relative speed of two objects at every shared coarse time."""
-    return st.pair_separation(screening_states(spark, tables_dir, step_s), a, b)
+def pair_separation_series(spark: SparkSession, tables_dir: str, a: int | None = None,
+                           b: int | None = None, step_s: int = 60) -> DataFrame:
+    """Distance and relative speed of two objects at every shared coarse time.
+
+    Without ``a`` and ``b`` the pair reviewed is the watched station and
+    the object that passes closest to it.
+    """
+    states = screening_states(spark, tables_dir, step_s)
+    if a is None or b is None:
+        a = STATION_ID
+        closest = (watched_object_passes(states, a)
+                   .orderBy("coarse_distance_km", "other_id").select("other_id").first())
+        b = closest["other_id"] if closest else a
+    return st.pair_separation(states, a, b)
 
 
 def _save_candidates(spark: SparkSession, states: DataFrame, path: str,
@@ -168,3 +178,33 @@ def stage_counts(spark: SparkSession, tables_dir: str, step_s: int = 60,
             F.lit(order).alias("order"), F.lit(name).alias("stage"), "n")
         counted = one if counted is None else counted.unionAll(one)
     return counted.orderBy("order").select("stage", "n")
+
+
+# Reference SQL (DuckDB dialect) over a view named ephemeris.
+
+EPHEMERIS_UPSERT_SQL = """
+SELECT state_id, norad_id, epoch_ts, x_km, y_km, z_km, vx_km_s, vy_km_s, vz_km_s, provider, received_ts
+FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY norad_id, epoch_ts, provider
+                                 ORDER BY received_ts DESC, state_id) AS pick
+    FROM ephemeris)
+WHERE pick = 1
+"""
+
+FAILED_TRACKS_SQL = f"""
+WITH merged AS ({EPHEMERIS_UPSERT_SQL}),
+screen AS (
+    SELECT * FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY norad_id, epoch_ts
+                                     ORDER BY received_ts DESC, provider, state_id) AS pick
+        FROM merged)
+    WHERE pick = 1 AND epoch_us(epoch_ts) % 60000000 = 0),
+flagged AS (
+    SELECT norad_id, epoch_ts,
+           x_km IS NULL OR isnan(x_km) OR y_km IS NULL OR isnan(y_km)
+           OR z_km IS NULL OR isnan(z_km) AS failed
+    FROM screen)
+SELECT norad_id, MIN(epoch_ts) FILTER (WHERE failed) AS first_failed_ts,
+       COUNT(*) FILTER (WHERE failed) AS n_failed, COUNT(*) AS n_samples
+FROM flagged GROUP BY norad_id HAVING COUNT(*) FILTER (WHERE failed) > 0
+"""

@@ -55,8 +55,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     Runs never share a folder, so a job never has to delete or overwrite
     what an earlier run wrote.
     """
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{work_dir(spark)}/skysieve/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{work_dir(spark)}/skysieve/{job}/{run_stamp()}"
+
+
+def run_stamp() -> str:
+    """A unique folder name that sorts by UTC creation time."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
