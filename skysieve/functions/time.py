@@ -50,7 +50,7 @@ def utc_text_from_millis(ms: Column) -> Column:
         "%02d:%02d:%02d.%03d",
         (of_day / 3_600_000).cast("int"), ((of_day % 3_600_000) / 60_000).cast("int"),
         ((of_day % 60_000) / 1000).cast("int"), (of_day % 1000).cast("int"))
-    return F.concat_ws(" ", date.cast("string"), clock)
+    return F.when(ms.isNotNull(), F.concat_ws(" ", date.cast("string"), clock))
 
 
 def jd_to_utc_text(jd: Column) -> Column:

@@ -236,7 +236,7 @@ FROM encounter_history
 LABEL_CONSISTENCY_SQL = """
 SELECT event_id, miss_distance_km, is_high_risk, expected
 FROM (
-    SELECT *, CASE WHEN miss_distance_km IS NULL OR isnan(miss_distance_km) THEN NULL
+    SELECT *, CASE WHEN miss_distance_km IS NULL OR (NOT isfinite(miss_distance_km) AND NOT isinf(miss_distance_km)) THEN NULL
                    WHEN miss_distance_km < 1 THEN 1 ELSE 0 END AS expected
     FROM encounter_history)
 WHERE expected IS NULL OR is_high_risk <> expected

@@ -201,8 +201,8 @@ screen AS (
     WHERE pick = 1 AND epoch_us(epoch_ts) % 60000000 = 0),
 flagged AS (
     SELECT norad_id, epoch_ts,
-           x_km IS NULL OR isnan(x_km) OR y_km IS NULL OR isnan(y_km)
-           OR z_km IS NULL OR isnan(z_km) AS failed
+           x_km IS NULL OR (NOT isfinite(x_km) AND NOT isinf(x_km)) OR y_km IS NULL OR (NOT isfinite(y_km) AND NOT isinf(y_km))
+           OR z_km IS NULL OR (NOT isfinite(z_km) AND NOT isinf(z_km)) AS failed
     FROM screen)
 SELECT norad_id, MIN(epoch_ts) FILTER (WHERE failed) AS first_failed_ts,
        COUNT(*) FILTER (WHERE failed) AS n_failed, COUNT(*) AS n_samples

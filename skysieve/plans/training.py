@@ -255,10 +255,10 @@ TRAINING_EVENTS_SQL = """
 SELECT event_id, relative_velocity_km_s, inclination_diff, eccentricity_diff, raan_diff, is_high_risk
 FROM encounter_history
 WHERE is_high_risk IN (0, 1)
-  AND relative_velocity_km_s IS NOT NULL AND NOT isnan(relative_velocity_km_s)
-  AND inclination_diff IS NOT NULL AND NOT isnan(inclination_diff)
-  AND eccentricity_diff IS NOT NULL AND NOT isnan(eccentricity_diff)
-  AND raan_diff IS NOT NULL AND NOT isnan(raan_diff)
+  AND relative_velocity_km_s IS NOT NULL AND NOT (NOT isfinite(relative_velocity_km_s) AND NOT isinf(relative_velocity_km_s))
+  AND inclination_diff IS NOT NULL AND NOT (NOT isfinite(inclination_diff) AND NOT isinf(inclination_diff))
+  AND eccentricity_diff IS NOT NULL AND NOT (NOT isfinite(eccentricity_diff) AND NOT isinf(eccentricity_diff))
+  AND raan_diff IS NOT NULL AND NOT (NOT isfinite(raan_diff) AND NOT isinf(raan_diff))
 """
 
 CLASS_COUNTS_SQL = f"""

@@ -1,0 +1,36 @@
+"""Julian-date text, and energy conservation of the orbit propagator."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import functions as F
+
+from skysieve.functions.time import jd_to_timestamp_millis, jd_to_utc_text
+from skysieve.operators.propagation import EARTH_MU, propagate
+
+
+def test_jd_text_example(spark):
+    df = spark.createDataFrame([(2460937.09878625,), (None,)], "jd double")
+    rows = df.select(jd_to_utc_text(F.col("jd")).alias("t"),
+                     jd_to_timestamp_millis(F.col("jd")).alias("ts")).collect()
+    assert rows[0]["t"] == "2025-09-18 14:22:15.132"
+    assert rows[0]["ts"].microsecond == 132000
+    assert rows[1]["t"] is None and rows[1]["ts"] is None
+
+
+def test_propagated_orbits_conserve_energy(spark):
+    # Made-up elements: a near-circular low orbit and an eccentric polar one.
+    elements = spark.createDataFrame(
+        [(0.0, 15.5, 0.0005, 51.6, 340.0, 130.0, 260.0), (0.0, 14.0, 0.1, 98.0, 10.0, 30.0, 5.0)],
+        "epoch_offset_s double, mean_motion double, eccentricity double, inclination_deg double, "
+        "raan_deg double, arg_perigee_deg double, mean_anomaly_deg double")
+    times = elements.withColumn("t", F.explode(F.array(*[F.lit(float(s)) for s in (0, 1000, 5000, 86400)])))
+    rows = propagate(times, F.col("t")).collect()
+    for r in rows:
+        n = r["mean_motion"] * 2 * math.pi / 86400
+        a = (EARTH_MU / n ** 2) ** (1 / 3)
+        radius = math.sqrt(r["x_km"] ** 2 + r["y_km"] ** 2 + r["z_km"] ** 2)
+        speed2 = r["vx_km_s"] ** 2 + r["vy_km_s"] ** 2 + r["vz_km_s"] ** 2
+        assert abs(speed2 / 2 - EARTH_MU / radius + EARTH_MU / (2 * a)) < 1e-6
+        assert a * (1 - r["eccentricity"]) - 1e-6 <= radius <= a * (1 + r["eccentricity"]) + 1e-6
