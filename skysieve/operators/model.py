@@ -163,9 +163,14 @@ def random_forest(seed: int = DEFAULT_SEED) -> Pipeline:
 
 
 def boosted_trees(seed: int = DEFAULT_SEED) -> Pipeline:
-    """The production model: logistic gradient boosting, 200 rounds of depth-5 trees at rate 0.1."""
+    """The production model: logistic gradient boosting, 200 rounds of depth-5 trees at rate 0.1.
+
+    Split candidates come from 256 quantile bins per feature, the usual
+    histogram resolution of boosted-tree libraries.
+    """
     gbt = GBTClassifier(labelCol=LABEL_COLUMN, featuresCol="features", weightCol="weight",
-                        lossType="logistic", maxIter=200, maxDepth=5, stepSize=0.1, seed=seed)
+                        lossType="logistic", maxIter=200, maxDepth=5, stepSize=0.1, maxBins=256,
+                        seed=seed)
     return Pipeline(stages=[_assembler(), gbt])
 
 
