@@ -17,8 +17,9 @@ from skysieve.operators.ranking import running_totals
 
 #: Scores above this are predicted high risk.
 DECISION_THRESHOLD = 0.5
-#: Score blocks per unit of score for the running totals of the PR curve.
-_SCORE_BLOCKS = 4096
+#: Score blocks per unit of score for the running totals of the PR curve. Only
+#: occupied blocks exist, so fine blocks cost nothing when scores are few.
+_SCORE_BLOCKS = 1 << 20
 
 
 def formula_score(id_a: Column, id_b: Column, label: Column) -> Column:

@@ -101,19 +101,29 @@ def test_quota(counts: dict[int, int], test_fraction: float = TEST_FRACTION) ->
     return base
 
 
-def stratified_split(events: DataFrame, quota: dict[int, int],
-                     seed: int = DEFAULT_SEED) -> DataFrame:
+#: Target rows per ranking block of the split.
+_ROWS_PER_BLOCK = 1 << 20
+
+
+def split_block_bits(largest_class: int) -> int:
+    """Hash bits giving about ``_ROWS_PER_BLOCK`` rows per block (between 10 and 30)."""
+    needed = math.ceil(math.log2(max(largest_class, 1) / _ROWS_PER_BLOCK)) if largest_class else 0
+    return min(30, max(10, needed))
+
+
+def stratified_split(events: DataFrame, quota: dict[int, int], seed: int = DEFAULT_SEED,
+                     largest_class: int = 0) -> DataFrame:
     """Mark each class's ``quota`` rows with the smallest seeded hash as the test set.
 
     The hash of (seed, event_id) decides the order, so the choice depends
     only on the seed and the ids, never on row order or partitioning. The
-    numbering runs in hash blocks (no single-task window), so a class of any
-    size is ranked across the cluster.
+    numbering runs in hash blocks sized from ``largest_class`` (no
+    single-task window), so a class of any size is ranked across the cluster.
     """
     h = F.xxhash64(F.lit(int(seed)), F.col("event_id"))
-    ranked = ordered_index(events.withColumn("_h", h), "_rank_in_class",
-                           hash_block(F.col("_h")), [F.col("_h"), F.col("event_id")],
-                           partition_cols=[LABEL_COLUMN])
+    block = hash_block(F.col("_h"), split_block_bits(largest_class))
+    ranked = ordered_index(events.withColumn("_h", h), "_rank_in_class", block,
+                           [F.col("_h"), F.col("event_id")], partition_cols=[LABEL_COLUMN])
     limit = F.lit(0)
     for c, k in quota.items():
         limit = F.when(F.col(LABEL_COLUMN) == c, F.lit(int(k))).otherwise(limit)

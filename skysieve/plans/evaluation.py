@@ -124,7 +124,7 @@ def dedup_encounter_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("event_id", *same, "n_reports"))
 
 
-# Reference SQL (DuckDB dialect) of the tables above, over a view named
+# Check SQL (DuckDB dialect): the same results stated declaratively of the tables above, over a view named
 # encounter_history. Tests compare the Spark results with them.
 
 _SCORED_HISTORY_SQL = """

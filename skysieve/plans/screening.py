@@ -180,7 +180,7 @@ def stage_counts(spark: SparkSession, tables_dir: str, step_s: int = 60,
     return counted.orderBy("order").select("stage", "n")
 
 
-# Reference SQL (DuckDB dialect) over a view named ephemeris.
+# Check SQL (DuckDB dialect): the same results stated declaratively over a view named ephemeris.
 
 EPHEMERIS_UPSERT_SQL = """
 SELECT state_id, norad_id, epoch_ts, x_km, y_km, z_km, vx_km_s, vy_km_s, vz_km_s, provider, received_ts

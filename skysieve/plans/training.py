@@ -109,15 +109,17 @@ def prepare_split(spark: SparkSession, tables_dir: str, run_dir: str,
         events = training_events(spark, tables_dir, run_dir)
         counts = mdl.collect_class_counts(events)
         mdl.check_class_guard(counts, min_positives)
-        mdl.stratified_split(events, mdl.test_quota(counts), seed).write.parquet(path)
+        mdl.stratified_split(events, mdl.test_quota(counts), seed,
+                             max(counts.values())).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str, seed: int = mdl.DEFAULT_SEED) -> DataFrame:
     """One row per fit event with its class and whether it is in the 20% test set."""
     events = mdl.training_events(tables.read_encounter_history(spark, tables_dir))
-    quota = mdl.test_quota(mdl.collect_class_counts(events))
-    return mdl.stratified_split(events, quota, seed).select("event_id", LABEL_COLUMN, "is_test")
+    counts = mdl.collect_class_counts(events)
+    split = mdl.stratified_split(events, mdl.test_quota(counts), seed, max(counts.values()))
+    return split.select("event_id", LABEL_COLUMN, "is_test")
 
 
 def _train_rows(split: DataFrame) -> DataFrame:
@@ -249,7 +251,7 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 
 
-# Reference SQL (DuckDB dialect) over a view named encounter_history.
+# Check SQL (DuckDB dialect): the same results stated declaratively over a view named encounter_history.
 
 TRAINING_EVENTS_SQL = """
 SELECT event_id, relative_velocity_km_s, inclination_diff, eccentricity_diff, raan_diff, is_high_risk

@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over the same Parquet tables and compare with Spark results."""
+"""Run check SQL with DuckDB over the same Parquet tables and compare with Spark results."""
 
 from __future__ import annotations
 
