@@ -12,7 +12,7 @@ from skysieve.operators.proximity import SCREEN_RADIUS_KM
 from skysieve.operators.refine import EVENT_GATE_KM, FINE_FIRST_S, FINE_LAST_S, refine_from_states
 from skysieve.operators.screening import (candidates_from_states, involved_objects as _involved,
                                           watched_object_passes)
-from skysieve.plans.catalog import current_catalog
+from skysieve.plans.catalog import LATEST_ELEMENTS_SQL, current_catalog
 from skysieve.schemas import EVENT_COLUMNS, EVENTS, CANDIDATES
 from skysieve.session import new_run_dir
 from skysieve.sources import tables
@@ -208,3 +208,79 @@ SELECT norad_id, MIN(epoch_ts) FILTER (WHERE failed) AS first_failed_ts,
        COUNT(*) FILTER (WHERE failed) AS n_failed, COUNT(*) AS n_samples
 FROM flagged GROUP BY norad_id HAVING COUNT(*) FILTER (WHERE failed) > 0
 """
+
+#: A value that is null or NaN (DuckDB's isnan misses some stored NaN bit patterns; isfinite does not).
+_MISSING = "({c} IS NULL OR (NOT isfinite({c}) AND NOT isinf({c})))"
+
+EPHEMERIS_QUARANTINE_SQL = f"""
+SELECT state_id, norad_id, epoch_ts, provider, reason FROM (
+    SELECT *, CASE
+        WHEN {" OR ".join(_MISSING.format(c=c) for c in ("x_km", "y_km", "z_km"))}
+            THEN 'bad_position'
+        WHEN {" OR ".join(_MISSING.format(c=c) for c in ("vx_km_s", "vy_km_s", "vz_km_s"))}
+            THEN 'no_velocity'
+        WHEN received_ts < epoch_ts THEN 'received_before_epoch' END AS reason
+    FROM ephemeris)
+WHERE reason IS NOT NULL
+"""
+
+#: Coarse screening samples: one state per object and whole minute.
+_SCREEN_SAMPLES_SQL = f"""
+SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY norad_id, epoch_ts
+                                 ORDER BY received_ts DESC, provider, state_id) AS pick
+    FROM ({EPHEMERIS_UPSERT_SQL}))
+WHERE pick = 1 AND epoch_us(epoch_ts) % 60000000 = 0
+"""
+
+PROXIMITY_CANDIDATES_SQL = f"""
+WITH usable AS (
+    SELECT * FROM ({_SCREEN_SAMPLES_SQL})
+    WHERE norad_id NOT IN (SELECT norad_id FROM ({FAILED_TRACKS_SQL}))),
+separations AS (
+    SELECT a.norad_id AS id_A, b.norad_id AS id_B, a.epoch_ts,
+           sqrt((a.x_km - b.x_km) * (a.x_km - b.x_km) + (a.y_km - b.y_km) * (a.y_km - b.y_km)
+                + (a.z_km - b.z_km) * (a.z_km - b.z_km)) AS distance_km
+    FROM usable a JOIN usable b ON a.epoch_ts = b.epoch_ts AND a.norad_id < b.norad_id),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY id_A, id_B ORDER BY distance_km, epoch_ts) AS pick
+    FROM separations)
+SELECT id_A, id_B, epoch_ts AS approx_tca_ts,
+       2440587.5 + CAST(epoch(epoch_ts) AS BIGINT) / 86400.0 AS approx_tca_jd,
+       distance_km AS coarse_distance_km
+FROM ranked WHERE pick = 1 AND distance_km < 25.0
+"""
+
+STATION_PROXIMITY_SQL = f"""
+SELECT CASE WHEN id_A = {STATION_ID} THEN id_B ELSE id_A END AS other_id, approx_tca_ts,
+       coarse_distance_km
+FROM ({PROXIMITY_CANDIDATES_SQL}) WHERE {STATION_ID} IN (id_A, id_B)
+"""
+
+INVOLVED_OBJECTS_SQL = f"""
+WITH ids AS (
+    SELECT norad_id, COUNT(*) AS n_pairs FROM (
+        SELECT id_A AS norad_id FROM ({PROXIMITY_CANDIDATES_SQL})
+        UNION ALL
+        SELECT id_B FROM ({PROXIMITY_CANDIDATES_SQL}))
+    GROUP BY norad_id)
+SELECT i.norad_id, i.n_pairs, c.name, c.epoch_ts, c.mean_motion, c.inclination_deg, c.raan_deg,
+       c.eccentricity
+FROM ids i LEFT JOIN ({LATEST_ELEMENTS_SQL}) c USING (norad_id)
+"""
+
+#: Separation series of the station and the object that passes closest to it.
+PAIR_SEPARATION_SQL = f"""
+WITH s AS ({_SCREEN_SAMPLES_SQL}),
+other AS (
+    SELECT COALESCE((SELECT other_id FROM ({STATION_PROXIMITY_SQL})
+                     ORDER BY coarse_distance_km, other_id LIMIT 1), {STATION_ID}) AS id)
+SELECT a.epoch_ts,
+       sqrt((a.x_km - b.x_km) * (a.x_km - b.x_km) + (a.y_km - b.y_km) * (a.y_km - b.y_km)
+            + (a.z_km - b.z_km) * (a.z_km - b.z_km)) AS distance_km,
+       sqrt((a.vx_km_s - b.vx_km_s) * (a.vx_km_s - b.vx_km_s)
+            + (a.vy_km_s - b.vy_km_s) * (a.vy_km_s - b.vy_km_s)
+            + (a.vz_km_s - b.vz_km_s) * (a.vz_km_s - b.vz_km_s)) AS relative_speed_km_s
+FROM s a JOIN s b ON a.epoch_ts = b.epoch_ts
+WHERE a.norad_id = {STATION_ID} AND b.norad_id = (SELECT id FROM other)
+"""
