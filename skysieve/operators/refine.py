@@ -100,9 +100,11 @@ def refine_from_states(candidates: DataFrame, states: DataFrame, step_s: int = 6
         valid = valid & is_finite(F.col(name))
     miss = norm3(*[F.col(f"a_{p}") - F.col(f"b_{p}") for p in POSITION])
     rel_v = norm3(*[F.col(f"a_{v}") - F.col(f"b_{v}") for v in VELOCITY])
-    samples = (fine.where(valid)
-               .select(*pair, "k", miss.alias("d"), rel_v.alias("rv")))
-    best = samples.groupBy(*pair).agg(F.min(F.struct("d", "k", "rv")).alias("m"))
+    samples = fine.select(*pair, "k", miss.alias("d"), rel_v.alias("rv"), valid.alias("ok"))
+    # Invalid samples become null structs, which min skips. A filter here would be pushed
+    # below the projections with every interpolant inlined into it, multiplying the code.
+    best = samples.groupBy(*pair).agg(
+        F.min(F.when(F.col("ok"), F.struct("d", "k", "rv"))).alias("m"))
     tca_s = F.unix_seconds("approx_tca_ts") + F.col("m.k")
     return (best.where(F.col("m.d") < F.lit(float(gate_km)))
             .select("id_A", "id_B", jd_from_unix_seconds(tca_s).alias("tca_jd"),
@@ -140,9 +142,10 @@ def refine_on_tracks(candidates: DataFrame, objects: DataFrame, anchor_jd: float
     a, b = track_at(t, "a_"), track_at(t, "b_")
     miss = norm3(*[a[p] - b[p] for p in POSITION])
     rel_v = norm3(*[a[v] - b[v] for v in VELOCITY])
-    samples = fine.select("id_A", "id_B", "step", "k", miss.alias("d"), rel_v.alias("rv")) \
-        .where(is_finite(F.col("d")))
-    best = samples.groupBy("id_A", "id_B", "step").agg(F.min(F.struct("d", "k", "rv")).alias("m"))
+    samples = fine.select("id_A", "id_B", "step", "k", miss.alias("d"), rel_v.alias("rv"))
+    # Samples with a NaN distance become null structs, which min skips (no filter to inline).
+    best = samples.groupBy("id_A", "id_B", "step").agg(
+        F.min(F.when(is_finite(F.col("d")), F.struct("d", "k", "rv"))).alias("m"))
     seconds = (F.col("step") * F.lit(int(step_s)) + F.col("m.k")).cast("double")
     return (best.where(F.col("m.d") < F.lit(float(gate_km)))
             .select("id_A", "id_B",

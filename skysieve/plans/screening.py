@@ -114,6 +114,7 @@ class DatasetRun:
     def __init__(self, run_dir: str):
         self.run_dir = run_dir.rstrip("/")
         self.states = f"{self.run_dir}/states"
+        self.screen = f"{self.run_dir}/screen"
         self.candidates = f"{self.run_dir}/candidates"
         self.events = f"{self.run_dir}/events"
 
@@ -123,16 +124,21 @@ def build_events_from_ephemeris(spark: SparkSession, tables_dir: str, run_dir: s
                                 gate_km: float = EVENT_GATE_KM, with_label: bool = True) -> DataFrame:
     """Delivered states and element text to labelled encounter events.
 
-    Steps: merge deliveries into the state table; screen and save candidates;
+    Steps: merge deliveries into the state table; reduce it once to one
+    screening state per object and coarse time; screen and save candidates;
     refine from the saved candidates; attach features from each object's
     latest element set; write the events. Each step's output is kept in
-    ``run_dir``; rerunning with the same folder reuses every finished step,
-    so a job stopped after screening resumes from the saved candidates.
+    ``run_dir``, so the screening states are shuffled once and read by both
+    the pair search and the refinement, and rerunning with the same folder
+    reuses every finished step (a job stopped after screening resumes from
+    the saved candidates).
     """
     run = DatasetRun(run_dir or new_run_dir(spark, "events_from_ephemeris"))
     if not fs.is_complete(spark, run.states):
         st.merge_states(tables.read_ephemeris(spark, tables_dir)).write.parquet(run.states)
-    states = st.screening_states(spark.read.parquet(run.states), step_s)
+    if not fs.is_complete(spark, run.screen):
+        st.screening_states(spark.read.parquet(run.states), step_s).write.parquet(run.screen)
+    states = spark.read.parquet(run.screen)
     candidates = _save_candidates(spark, states, run.candidates, radius_km)
     if not fs.is_complete(spark, run.events):
         refined = refine_from_states(candidates, states, step_s, gate_km=gate_km)
@@ -162,7 +168,7 @@ def stage_counts(spark: SparkSession, tables_dir: str, step_s: int = 60,
     run = DatasetRun(new_run_dir(spark, "stage_counts"))
     events = build_events_from_ephemeris(spark, tables_dir, run.run_dir, step_s, radius_km)
     merged = spark.read.parquet(run.states)
-    screen = st.screening_states(merged, step_s)
+    screen = spark.read.parquet(run.screen)
     parts = [
         ("states", tables.read_ephemeris(spark, tables_dir)),
         ("merged_states", merged),
