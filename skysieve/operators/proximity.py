@@ -30,7 +30,19 @@ SCREEN_RADIUS_KM = 25.0
 
 
 def _cell(coord: Column, side: float) -> Column:
-    return F.floor(coord / F.lit(side)).cast("bigint")
+    # Non-nullable like the coordinates (floor is marked nullable); a NaN coordinate lands in
+    # cell 0 and still fails the distance test.
+    return F.coalesce(F.floor(coord * F.lit(1.0 / side)), F.lit(0)).cast("bigint")
+
+
+def _coordinate(name: str) -> Column:
+    """A position column made non-nullable (null becomes NaN, which never passes the distance test).
+
+    With nullable join inputs Catalyst infers not-null filters and pushes them
+    below the projection that computes the positions, inlining (and so
+    evaluating twice) whatever expression produced them.
+    """
+    return F.coalesce(F.col(name), F.lit(float("nan")))
 
 
 def close_pairs(states: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
@@ -47,7 +59,7 @@ def close_pairs(states: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
     side = 2.0 * float(radius_km)
     base = states.select(
         F.col(id_col).alias("_id"), F.col(order_col).alias("_ord"), F.col(time_col).alias("_t"),
-        "x_km", "y_km", "z_km")
+        *[_coordinate(c).alias(c) for c in ("x_km", "y_km", "z_km")])
 
     a = base.select(
         F.col("_id").alias("a_id"), F.col("_ord").alias("a_ord"), "_t",
@@ -92,8 +104,10 @@ def pairs_with(states: DataFrame, watched_id: int, radius_km: float = SCREEN_RAD
     Only the watched object's states are bucketed on side A, so the work is
     one pass over the other objects' states instead of a full self-join.
     """
-    watched = states.where(F.col(id_col) == F.lit(int(watched_id)))
-    others = states.where(F.col(id_col) != F.lit(int(watched_id)))
+    coords = [_coordinate(c).alias(c) for c in ("x_km", "y_km", "z_km")]
+    positions = states.select(id_col, time_col, *coords)
+    watched = positions.where(F.col(id_col) == F.lit(int(watched_id)))
+    others = positions.where(F.col(id_col) != F.lit(int(watched_id)))
     side = 2.0 * float(radius_km)
     a = watched.select(
         F.col(time_col).alias("_t"), F.col("x_km").alias("ax"), F.col("y_km").alias("ay"),

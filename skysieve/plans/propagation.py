@@ -46,9 +46,10 @@ def refine_propagated(candidates: DataFrame, objects: DataFrame, anchor_jd: floa
     fine = propagate(propagate(fine, t, "a_", "a_"), t, "b_", "b_")
     miss = norm3(*[F.col(f"a_{p}") - F.col(f"b_{p}") for p in POSITION])
     rel_v = norm3(*[F.col(f"a_{v}") - F.col(f"b_{v}") for v in VELOCITY])
-    samples = fine.select("id_A", "id_B", "step", "k", miss.alias("d"), rel_v.alias("rv")) \
-        .where(is_finite(F.col("d")))
-    best = samples.groupBy("id_A", "id_B").agg(F.min(F.struct("d", "step", "k", "rv")).alias("m"))
+    samples = fine.select("id_A", "id_B", "step", "k", miss.alias("d"), rel_v.alias("rv"))
+    # Samples with a NaN distance become null structs, which min skips (no filter to inline).
+    best = samples.groupBy("id_A", "id_B").agg(
+        F.min(F.when(is_finite(F.col("d")), F.struct("d", "step", "k", "rv"))).alias("m"))
     seconds = (F.col("m.step") * F.lit(int(step_s)) + F.col("m.k")).cast("double")
     return (best.where(F.col("m.d") < F.lit(float(gate_km)))
             .select("id_A", "id_B",
