@@ -290,3 +290,76 @@ SELECT a.epoch_ts,
 FROM s a JOIN s b ON a.epoch_ts = b.epoch_ts
 WHERE a.norad_id = {STATION_ID} AND b.norad_id = (SELECT id FROM other)
 """
+
+
+def _hermite_sql(side: str, pos: str, vel: str) -> tuple[str, str]:
+    """Interpolated position and velocity component of one side (check SQL text)."""
+    p0, v0, p1, v1 = f"{side}0.{pos}", f"{side}0.{vel}", f"{side}1.{pos}", f"{side}1.{vel}"
+    position = (f"CASE WHEN on_grid THEN {p0} ELSE ((((h00 * {p0}) + ((h10 * 60.0) * {v0}))"
+                f" + (h01 * {p1})) + ((h11 * 60.0) * {v1})) END")
+    velocity = (f"CASE WHEN on_grid THEN {v0} ELSE (((((d00 * {p0}) + ((d10 * 60.0) * {v0}))"
+                f" + (d01 * {p1})) + ((d11 * 60.0) * {v1})) * (CAST(1 AS DOUBLE) / 60)) END")
+    return position, velocity
+
+
+_KINEMATICS_SQL = ",\n           ".join(
+    f"{expr} AS {side}_{name}"
+    for side in ("a", "b")
+    for pos, vel in (("x_km", "vx_km_s"), ("y_km", "vy_km_s"), ("z_km", "vz_km_s"))
+    for expr, name in zip(_hermite_sql(side, pos, vel), (pos, vel)))
+
+_KINEMATIC_NAMES = [f"{side}_{c}" for side in ("a", "b")
+                    for c in ("x_km", "vx_km_s", "y_km", "vy_km_s", "z_km", "vz_km_s")]
+
+#: One-second refinement of every candidate: cubic Hermite states between the bracketing minutes.
+REFINE_ENCOUNTERS_SQL = f"""
+WITH s AS (
+    SELECT norad_id, epoch_us(epoch_ts) AS tu, x_km, y_km, z_km, vx_km_s, vy_km_s, vz_km_s
+    FROM ({_SCREEN_SAMPLES_SQL})),
+fine AS (
+    SELECT id_A, id_B, approx_tca_ts, k, tu, tu - tu % 60000000 AS t0u, tu % 60000000 = 0 AS on_grid,
+           CAST((tu % 60000000) // 1000000 AS DOUBLE) * (CAST(1 AS DOUBLE) / 60) AS f
+    FROM (SELECT id_A, id_B, approx_tca_ts, k, epoch_us(approx_tca_ts) + k * 1000000 AS tu
+          FROM (SELECT *, unnest(range(-90, 90)) AS k FROM ({PROXIMITY_CANDIDATES_SQL})))),
+powers AS (SELECT *, f * f AS f2, (f * f) * f AS f3 FROM fine),
+basis AS (
+    SELECT *, ((2.0 * f3) - (3.0 * f2)) + 1.0 AS h00, (f3 - (2.0 * f2)) + f AS h10,
+           (-2.0 * f3) + (3.0 * f2) AS h01, f3 - f2 AS h11,
+           (6.0 * f2) - (6.0 * f) AS d00, ((3.0 * f2) - (4.0 * f)) + 1.0 AS d10,
+           (-6.0 * f2) + (6.0 * f) AS d01, (3.0 * f2) - (2.0 * f) AS d11
+    FROM powers),
+states AS (
+    SELECT id_A, id_B, approx_tca_ts, k,
+           {_KINEMATICS_SQL}
+    FROM basis
+    LEFT JOIN s a0 ON a0.norad_id = id_A AND a0.tu = t0u
+    LEFT JOIN s a1 ON a1.norad_id = id_A AND a1.tu = t0u + 60000000
+    LEFT JOIN s b0 ON b0.norad_id = id_B AND b0.tu = t0u
+    LEFT JOIN s b1 ON b1.norad_id = id_B AND b1.tu = t0u + 60000000),
+samples AS (
+    SELECT id_A, id_B, approx_tca_ts, k,
+           sqrt((a_x_km - b_x_km) * (a_x_km - b_x_km) + (a_y_km - b_y_km) * (a_y_km - b_y_km)
+                + (a_z_km - b_z_km) * (a_z_km - b_z_km)) AS d,
+           sqrt((a_vx_km_s - b_vx_km_s) * (a_vx_km_s - b_vx_km_s)
+                + (a_vy_km_s - b_vy_km_s) * (a_vy_km_s - b_vy_km_s)
+                + (a_vz_km_s - b_vz_km_s) * (a_vz_km_s - b_vz_km_s)) AS rv
+    FROM states
+    WHERE {" AND ".join(f"NOT {_MISSING.format(c=c)}" for c in _KINEMATIC_NAMES)}),
+best AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY id_A, id_B ORDER BY d, k) AS pick FROM samples)
+SELECT id_A, id_B, 2440587.5 + CAST(CAST(epoch(approx_tca_ts) AS BIGINT) + k AS DOUBLE) / 86400.0 AS tca_jd,
+       d AS miss_distance_km, rv AS relative_velocity_km_s
+FROM best WHERE pick = 1 AND d < 10.0
+"""
+
+#: Refined encounters of objects with a current element set, with element differences and label.
+EVENTS_FROM_EPHEMERIS_SQL = f"""
+SELECT r.tca_jd, r.miss_distance_km, r.id_A, r.id_B, r.relative_velocity_km_s,
+       abs(a.inclination_deg - b.inclination_deg) AS inclination_diff,
+       abs(a.eccentricity - b.eccentricity) AS eccentricity_diff,
+       abs(a.raan_deg - b.raan_deg) % 180.0 AS raan_diff,
+       CASE WHEN r.miss_distance_km < 1.0 THEN 1 ELSE 0 END AS is_high_risk
+FROM ({REFINE_ENCOUNTERS_SQL}) r
+JOIN ({LATEST_ELEMENTS_SQL}) a ON a.norad_id = r.id_A
+JOIN ({LATEST_ELEMENTS_SQL}) b ON b.norad_id = r.id_B
+"""
