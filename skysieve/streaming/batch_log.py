@@ -27,6 +27,8 @@ from skysieve.session import run_stamp
 
 _BATCH = "b"
 _COMPACT = "c"
+#: Live folders a log may hold before a streaming job compacts it.
+DEFAULT_MAX_LIVE = 16
 
 
 def _batch_name(kind: str, batch_id: int) -> str:
@@ -84,6 +86,21 @@ class BatchLog:
             return _union_all([reader.option("basePath", f).parquet(f) for f in folders])
         return reader.parquet(*folders).select(*self.schema.fieldNames())
 
+    def live_folder_count(self) -> int:
+        """How many folders a read of the current table has to open."""
+        return len(self._live_folders())
+
+    def compact_when_over(self, merge: Callable[[DataFrame], DataFrame],
+                          max_live: int = DEFAULT_MAX_LIVE) -> str | None:
+        """Compact once more than ``max_live`` folders are live, so reads stay a few folders wide.
+
+        Call it only from the job that appends to this log, after its append,
+        so no batch can land while the compaction reads.
+        """
+        if self.live_folder_count() <= max_live:
+            return None
+        return self.compact(merge)
+
     def compact(self, merge: Callable[[DataFrame], DataFrame]) -> str | None:
         """Write ``merge(read())`` as one folder standing for every batch so far."""
         names = [n for n in self._complete() if n.startswith(_BATCH)]

@@ -36,7 +36,7 @@ from skysieve.operators.refine import EVENT_GATE_KM, refine_from_states
 from skysieve.operators.screening import CANDIDATE_COLUMNS
 from skysieve.functions.time import jd_from_unix_seconds
 from skysieve.plans.alerting import rank_alerts
-from skysieve.streaming.batch_log import BatchLog, VersionedTable
+from skysieve.streaming.batch_log import DEFAULT_MAX_LIVE, BatchLog, VersionedTable
 
 _ELEMENT_CANDIDATES = StructType([
     StructField("norad_id", LongType()), StructField("name", StringType()),
@@ -88,9 +88,11 @@ def _run(stream: DataFrame, handler, checkpoint: str, once: bool, name: str) ->
 class CatalogStream:
     """Element files to the current catalog (merged by epoch) and a reject quarantine."""
 
-    def __init__(self, spark: SparkSession, folders: StreamFolders):
+    def __init__(self, spark: SparkSession, folders: StreamFolders,
+                 max_live: int = DEFAULT_MAX_LIVE):
         self.spark = spark
         self.folders = folders
+        self.max_live = max_live
         self.elements = BatchLog(spark, folders.table("element_log"), _ELEMENT_CANDIDATES)
         self.rejects = BatchLog(spark, folders.table("rejects"), _REJECTS)
 
@@ -102,6 +104,9 @@ class CatalogStream:
             self.rejects.append(cat.rejected_groups(classified), batch_id)
         finally:
             classified.unpersist()
+        # The element log keeps one latest set per object; rejects are plain rows.
+        self.elements.compact_when_over(el.latest_elements, self.max_live)
+        self.rejects.compact_when_over(lambda rows: rows, self.max_live)
 
     def start(self, lines: DataFrame, once: bool = True) -> StreamingQuery:
         return _run(lines, self.process, self.folders.checkpoint("catalog"), once, "catalog_ingest")
@@ -117,13 +122,15 @@ class StateStream:
     """Deliveries to the merged state table, optionally re-screening the touched coarse times."""
 
     def __init__(self, spark: SparkSession, folders: StreamFolders, step_s: int = 60,
-                 radius_km: float = SCREEN_RADIUS_KM, screen: bool = False, on_batch=None):
+                 radius_km: float = SCREEN_RADIUS_KM, screen: bool = False, on_batch=None,
+                 max_live: int = DEFAULT_MAX_LIVE):
         self.spark = spark
         self.folders = folders
         self.step_s = step_s
         self.radius_km = radius_km
         self.screen = screen
         self.on_batch = on_batch
+        self.max_live = max_live
         self.states = BatchLog(spark, folders.table("state_log"), schemas.EPHEMERIS)
         self.pairs = BatchLog(spark, folders.table("pair_log"), _PAIRS)
         self.screened = BatchLog(spark, folders.table("screened_times"), _SCREENED_TIMES)
@@ -132,9 +139,25 @@ class StateStream:
         self.states.append(st.merge_states(deliveries), batch_id)
         if self.screen:
             self._screen_touched_times(deliveries, batch_id)
+        self._compact()
         if self.on_batch is not None:
             self.on_batch(batch_id)
 
+    def _compact(self) -> None:
+        """Fold the logs once they hold too many folders; every merge keeps the current table."""
+        self.states.compact_when_over(st.merge_states, self.max_live)
+        if self.screen:
+            # Pairs first, while the screened-time log still names every newest version.
+            self.pairs.compact_when_over(self._newest_pairs, self.max_live)
+            self.screened.compact_when_over(
+                lambda times: times.groupBy("epoch_ts").agg(F.max("version").alias("version")),
+                self.max_live)
+
+    def _newest_pairs(self, pairs: DataFrame) -> DataFrame:
+        """Pairs of the newest screen of each coarse time; older screens are superseded."""
+        latest = self.screened.read().groupBy("epoch_ts").agg(F.max("version").alias("version"))
+        return pairs.join(latest, ["epoch_ts", "version"], "left_semi")
+
     def _screen_touched_times(self, deliveries: DataFrame, batch_id: int) -> None:
         """Re-screen every coarse time this batch delivered a state for.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from skysieve.operators import states as st
 from skysieve.schemas import EPHEMERIS
 from skysieve.streaming.batch_log import BatchLog
@@ -31,9 +33,10 @@ def test_batch_log_skips_replayed_batches(spark, tmp_path):
     assert log.read().count() == len(FIRST)
 
 
-def test_stream_resumes_and_equals_batch_merge(spark, tmp_path):
+@pytest.mark.parametrize("max_live", [16, 1], ids=["no_compaction", "compact_every_batch"])
+def test_stream_resumes_and_equals_batch_merge(spark, tmp_path, max_live):
     landing = tmp_path / "landing"
-    job = StateStream(spark, StreamFolders(str(tmp_path / "job")), screen=True)
+    job = StateStream(spark, StreamFolders(str(tmp_path / "job")), screen=True, max_live=max_live)
 
     def run():
         stream = spark.readStream.schema(EPHEMERIS).option("maxFilesPerTrigger", 1).parquet(str(landing))
@@ -51,3 +54,24 @@ def test_stream_resumes_and_equals_batch_merge(spark, tmp_path):
     final = {(r["id_A"], r["id_B"]): round(r["coarse_distance_km"], 6)
              for r in job.current_candidates().collect()}
     assert final == {(10, 11): 0.1, (10, 12): 1.0, (11, 12): 2.0}
+    if max_live == 1:
+        for log in (job.states, job.pairs, job.screened):
+            assert log.live_folder_count() <= 2
+
+
+def test_catalog_stream_compaction_keeps_the_current_catalog(spark, tmp_path, sf001):
+    from skysieve.operators import elements as el
+    from skysieve.plans.catalog import current_catalog
+    from skysieve.schemas import TLE_LINES
+    from skysieve.sources import tables
+    from skysieve.streaming.jobs import CatalogStream
+
+    landing = tmp_path / "landing"
+    # Whole element files per landed Parquet file, as a landing system delivers them.
+    tables.read_tle_lines(spark, sf001).repartition("source_file").write.parquet(str(landing))
+    job = CatalogStream(spark, StreamFolders(str(tmp_path / "job")), max_live=1)
+    stream = spark.readStream.schema(TLE_LINES).option("maxFilesPerTrigger", 2).parquet(str(landing))
+    await_all([job.start(stream, once=True)])
+    want = current_catalog(spark, sf001).select(*el.LATEST_COLUMNS)
+    assert sorted(tuple(r) for r in job.current().collect()) == sorted(tuple(r) for r in want.collect())
+    assert job.elements.live_folder_count() <= 2
