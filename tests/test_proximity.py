@@ -74,3 +74,37 @@ def test_failed_objects_leave_every_pair(spark):
     got = {(r["id_A"], r["id_B"]) for r in candidates_from_states(
         spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {(1, 2)}
+
+
+def _crowded_origin(seed=5, n_objects=60):
+    """Made-up states: a dense cluster in the cell at the origin, where null and NaN rows land."""
+    rng = random.Random(seed)
+    rows = [(3000 + i, T0, rng.uniform(0, 3.0), rng.uniform(0, 3.0), rng.uniform(0, 3.0),
+             0.0, 7.5, 0.0) for i in range(n_objects)]
+    rows += [(3900, T0, math.nan, 1.0, 1.0, None, None, None),
+             (3901, T0, None, None, None, None, None, None),
+             (3902, T0, 1.0, math.nan, math.nan, None, None, None)]
+    return rows
+
+
+def test_crowded_cell_and_missing_positions_equal_brute_force(spark):
+    rows = _crowded_origin()
+    got = {(r["id_A"], r["id_B"], r["epoch_ts"]): r["distance_km"]
+           for r in close_pairs(spark.createDataFrame(rows, SCHEMA), 25.0).collect()}
+    want = {k: v for k, v in _brute(rows, 25.0).items() if not math.isnan(v)}
+    assert got.keys() == want.keys()
+    assert len(want) == 60 * 59 // 2
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_watched_object_pairs_equal_brute_force(spark):
+    from skysieve.operators.proximity import pairs_with
+
+    rows = _crowded_origin() + _states()
+    watched = 3007
+    got = {(r["other_id"], r["epoch_ts"]): r["distance_km"]
+           for r in pairs_with(spark.createDataFrame(rows, SCHEMA), watched, 25.0).collect()}
+    want = {(b if a == watched else a, ts): d for (a, b, ts), d in _brute(rows, 25.0).items()
+            if watched in (a, b) and not math.isnan(d)}
+    assert got.keys() == want.keys() and len(want) == 59
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
