@@ -231,13 +231,16 @@ class AlertStream:
         self.catalog.process(lines, batch_id)
         self.refresh(batch_id)
 
-    def refresh(self, batch_id: int | None = None) -> None:
-        path = self.alerts.new_version_path()
+    def current_events(self) -> DataFrame:
+        """Encounter events (no label) from the current candidates, states and catalog."""
         screen = st.screening_states(self.states.current_states(), self.step_s)
         refined = refine_from_states(self.states.current_candidates(), screen, self.step_s,
                                      gate_km=self.gate_km)
-        events = add_features(refined, self.catalog.current(), with_label=False)
-        rank_alerts(events, self.model).write.parquet(path)
+        return add_features(refined, self.catalog.current(), with_label=False)
+
+    def refresh(self, batch_id: int | None = None) -> None:
+        path = self.alerts.new_version_path()
+        rank_alerts(self.current_events(), self.model).write.parquet(path)
 
     def start(self, lines: DataFrame, deliveries: DataFrame,
               once: bool = True) -> list[StreamingQuery]:
