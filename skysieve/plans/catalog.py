@@ -274,3 +274,8 @@ DUPLICATE_ID_GUARD_SQL = f"""
 SELECT norad_id, COUNT(*) AS n, MIN(idx) AS first_idx
 FROM ({LEO_SELECTION_SQL}) GROUP BY norad_id HAVING COUNT(*) > 1
 """
+
+#: The headed CSV read back gives exactly the catalog's five columns.
+CATALOG_CSV_EXPORT_SQL = f"""
+SELECT name, norad_id, mean_motion, line1, line2 FROM ({INGEST_CATALOG_SQL})
+"""

@@ -172,7 +172,8 @@ def stage_counts(spark: SparkSession, tables_dir: str, step_s: int = 60,
     parts = [
         ("states", tables.read_ephemeris(spark, tables_dir)),
         ("merged_states", merged),
-        ("screen_states", screen),
+        # One screening state per object and time, on the coarse grid or not.
+        ("screen_states", merged.select("norad_id", "epoch_ts").distinct()),
         ("failed_objects", st.failed_tracks(screen)),
         ("candidates", spark.read.parquet(run.candidates)),
         ("events", events),
@@ -363,3 +364,19 @@ FROM ({REFINE_ENCOUNTERS_SQL}) r
 JOIN ({LATEST_ELEMENTS_SQL}) a ON a.norad_id = r.id_A
 JOIN ({LATEST_ELEMENTS_SQL}) b ON b.norad_id = r.id_B
 """
+
+#: Rows surviving each stage of the ephemeris dataset job.
+STAGE_COUNTS_SQL = f"""
+WITH events AS ({EVENTS_FROM_EPHEMERIS_SQL})
+SELECT 'states' AS stage, COUNT(*) AS n FROM ephemeris
+UNION ALL SELECT 'merged_states', COUNT(*) FROM ({EPHEMERIS_UPSERT_SQL})
+UNION ALL SELECT 'screen_states', COUNT(*) FROM (
+    SELECT DISTINCT norad_id, epoch_ts FROM ({EPHEMERIS_UPSERT_SQL}))
+UNION ALL SELECT 'failed_objects', COUNT(*) FROM ({FAILED_TRACKS_SQL})
+UNION ALL SELECT 'candidates', COUNT(*) FROM ({PROXIMITY_CANDIDATES_SQL})
+UNION ALL SELECT 'events', COUNT(*) FROM events
+UNION ALL SELECT 'high_risk', COUNT(*) FROM events WHERE is_high_risk = 1
+"""
+
+#: The headed CSV read back gives exactly the dataset job's events.
+EVENTS_CSV_EXPORT_SQL = EVENTS_FROM_EPHEMERIS_SQL
