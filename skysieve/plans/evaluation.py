@@ -249,3 +249,13 @@ FROM encounter_history
 GROUP BY tca_jd, miss_distance_km, id_A, id_B, relative_velocity_km_s, inclination_diff,
          eccentricity_diff, raan_diff, is_high_risk
 """
+
+#: Operator text of the time-ordered alerts (two-decimal miss distance, one-decimal percent).
+ALERT_REPORT_SQL = f"""
+SELECT rank, id_A, id_B,
+       strftime(epoch_ms(CAST(round((tca_jd - 2440587.5) * 86400000) AS BIGINT)),
+                '%Y-%m-%d %H:%M:%S.%g') AS tca_utc,
+       printf('%.2f', round(miss_distance_km, 2)) AS miss_text,
+       printf('%.1f', round(probability * 100.0, 1)) || '%' AS risk_text
+FROM ({ALERTS_BY_TIME_SQL})
+"""
