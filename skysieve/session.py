@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,17 +36,20 @@ def work_dir(spark: SparkSession) -> str:
 
     Jobs keep saved candidates, models, quarantine tables and stream
     progress here, so the folder must be visible to every executor (HDFS,
-    object storage or a shared mount). It is read from the session and
-    never invented, because a machine-local folder would lose data when an
-    executor goes away.
+    object storage or a shared mount). Where the setting is missing, a session
+    on a local master gets a new temporary folder; on a cluster that is an
+    error, because a machine-local folder would lose data when an executor
+    goes away.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that write tables")
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "before running jobs that write tables")
+        value = tempfile.mkdtemp(prefix="skysieve-")
+        spark.conf.set("spark.checkpoint.dir", value)
     return value.rstrip("/")
 
 
