@@ -15,16 +15,19 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
+from skysieve.llm.arrow import parts
 from skysieve.llm.tables import WORD, documents
 
 _WORD = re.compile(WORD)
@@ -37,44 +40,58 @@ class BpeCodec:
     tree; at most ``cached_words`` words are remembered.
     """
 
-    def __init__(self, spec: str, piece_chars: int = 2048, cached_words: int = 400_000):
+    def __init__(self, spec: str, piece_chars: int = 2048, cached_words: int = 250_000):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        parts = json.loads(spec)
-        self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        self.spec = spec
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.added = {token.content: i for i, token in added.items()}
         self.added_pattern = re.compile("|".join(map(re.escape, self.added)) or r"(?!)")
-        bare = parts | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None,
-                        "post_processor": None, "truncation": None, "padding": None}
-        self.word_end = Tokenizer.from_str(json.dumps(bare))
-        bare["model"] = bare["model"] | {"end_of_word_suffix": None}
-        self.word_inside = Tokenizer.from_str(json.dumps(bare))
         self.piece_chars, self.cached_words = piece_chars, cached_words
-        self.words: dict[str, list[int]] = {}
-        self.tokens = [self.tokenizer.id_to_token(i)
-                       for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))]
+        self.words: dict[str, bytes] = {}
+        self.tokens = np.array([self.tokenizer.id_to_token(i) for i in range(
+            self.tokenizer.get_vocab_size(with_added_tokens=True))], object)
         both, one = self._plain(["ab ab", "ab"])
-        if both != one + one or self.tokenizer.decode(both) != " ".join(self.tokens[i] for i in both):
+        if both != one + one or self.tokenizer.decode(both) != self.decode(np.array(both)):
             raise ValueError("this tokenizer keeps white space or has a decoder of its own")
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: Sequence[str | None]) -> list[list[int]]:
+    def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for null or empty texts."""
         split = [_WORD.findall(t or "") for t in texts]
         new = {w for words in split for w in words if w not in self.words}
-        if len(self.words) + len(new) > self.cached_words:
-            self.words = {}
-            new = {w for words in split for w in words}
+        if len(self.words) + len(new) > self.cached_words:  # keep what these texts need
+            self.words = {w: self.words[w] for words in split for w in words if w in self.words}
         short = [w for w in new if len(w) <= self.piece_chars]
-        self.words.update(zip(short, self._plain(short), strict=True))
-        self.words.update((w, self.encode_unsplit(w)) for w in new if len(w) > self.piece_chars)
-        return [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
-
-    def decode(self, ids: Sequence[int]) -> str:
+        for start in range(0, len(short), 10_000):
+            some = short[start:start + 10_000]
+            self.words.update((w, _packed(ids)) for w, ids in zip(some, self._plain(some), strict=True))
+        self.words.update((w, _packed(self.encode_unsplit(w))) for w in new if len(w) > self.piece_chars)
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+                for words in split]
+
+    def decode(self, ids: np.ndarray) -> str:
         """The tokens' text, special tokens included."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+        return " ".join(self.tokens[ids].tolist())
+
+    @cached_property
+    def word_end(self) -> Tokenizer:
+        """Encodes a part of one word that holds the word's end."""
+        return self._bare({})
+
+    @cached_property
+    def word_inside(self) -> Tokenizer:
+        """Encodes a part of one word before its end."""
+        return self._bare({"end_of_word_suffix": None})
+
+    def _bare(self, model: dict) -> Tokenizer:
+        spec = json.loads(self.spec)
+        return Tokenizer.from_str(json.dumps(spec | {
+            "added_tokens": [], "normalizer": None, "pre_tokenizer": None, "post_processor": None,
+            "truncation": None, "padding": None, "model": spec["model"] | model}))
 
     def encode_unsplit(self, text: str) -> list[int]:
         """Encode a long run without white space; equal to encoding it at once."""
@@ -117,21 +134,13 @@ class BpeCodec:
             size *= 2
 
 
-@lru_cache(maxsize=2)
-def _codec(spec: str) -> BpeCodec:
-    return BpeCodec(spec)
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
-def _slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about ``most_bytes`` of text, or one row."""
-    start = size = 0
-    for i, value in enumerate(batch.column(column)):
-        n = len(value.as_buffer()) if value.is_valid else 0
-        if size and size + n > most_bytes:
-            yield batch.slice(start, i - start)
-            start, size = i, 0
-        size += n
-    yield batch.slice(start)
+@lru_cache(maxsize=1)
+def _codec(spec: str) -> BpeCodec:
+    return BpeCodec(spec)
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, keep: Sequence[str] = ("doc_id",),
@@ -150,10 +159,11 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, keep: Sequence[str] =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(spec.value)
         for batch in batches:
-            for part in _slices(batch, "_text"):
+            for part in parts(batch, "_text", 4 << 20):
                 ids = codec.encode(part.column("_text").to_pylist())
                 out = {c: part.column(c) for c in keep}
-                out["ids"] = pa.array(ids, pa.list_(pa.int32()))
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                out["ids"] = pa.ListArray.from_arrays(ends, np.concatenate(ids))
                 if decoded:
                     out["decoded"] = pa.array([codec.decode(x) for x in ids], pa.string())
                 yield pa.RecordBatch.from_pydict(out)

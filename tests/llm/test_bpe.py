@@ -21,7 +21,7 @@ def codec():
 def test_equals_library(codec):
     expected = [codec.tokenizer.encode(t or "", add_special_tokens=False) for t in ODD]
     got = codec.encode(ODD)
-    assert got == [e.ids for e in expected]
+    assert [list(i) for i in got] == [e.ids for e in expected]
     assert [codec.decode(i) for i in got] == [codec.tokenizer.decode(e.ids, skip_special_tokens=False) for e in expected]
 
 
