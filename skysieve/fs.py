@@ -39,3 +39,12 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, hpath = _fs_and_path(spark, path)
     fs.create(hpath, True).close()
+
+
+def content_mark(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of the files directly at ``path``: equal while its content is."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}"
+                  for s in fs.listStatus(hpath))

@@ -20,11 +20,6 @@ def jd_from_unix_seconds(seconds: Column) -> Column:
     return F.lit(UNIX_EPOCH_JD) + seconds.cast("double") / F.lit(SECONDS_PER_DAY)
 
 
-def jd_from_timestamp(ts: Column) -> Column:
-    """Julian date of a timestamp (microseconds kept)."""
-    return F.lit(UNIX_EPOCH_JD) + F.unix_micros(ts).cast("double") / F.lit(SECONDS_PER_DAY * 1e6)
-
-
 def jd_to_unix_millis(jd: Column) -> Column:
     """Milliseconds since 1970-01-01 UTC, rounded half up."""
     return F.round((jd - F.lit(UNIX_EPOCH_JD)) * F.lit(float(MS_PER_DAY))).cast("bigint")
@@ -71,8 +66,3 @@ def epoch_jd(line1: Column) -> Column:
     day = read_decimal(field(line1, 21, 32))
     jan1 = F.lit(UNIX_EPOCH_JD) + F.unix_date(F.make_date(year, F.lit(1), F.lit(1))).cast("double")
     return jan1 + day - F.lit(1.0)
-
-
-def day_start_jd(jd: Column) -> Column:
-    """Julian date of 00:00 UTC on the day containing ``jd``."""
-    return F.floor(jd - F.lit(0.5)).cast("double") + F.lit(0.5)

@@ -106,9 +106,16 @@ class DuplicateObjectError(ValueError):
     """Raised when screening would pair an object id that appears twice."""
 
 
-def require_unique_ids(selected: DataFrame) -> None:
-    """Fail before the pair search when any id repeats, naming up to ten of them."""
-    dups = duplicate_ids(selected).orderBy("first_idx").limit(10).collect()
-    if dups:
-        ids = ", ".join(str(r["norad_id"]) for r in dups)
-        raise DuplicateObjectError(f"object ids selected more than once: {ids}")
+def require_unique_ids(selected: DataFrame, report_path: str) -> None:
+    """Fail before the pair search when any id repeats.
+
+    All repeated ids are written to ``report_path``; the error gives their number,
+    that path and the first of them.
+    """
+    duplicate_ids(selected).write.parquet(report_path)
+    repeated = selected.sparkSession.read.parquet(report_path)
+    n = repeated.count()
+    if n:
+        first = repeated.orderBy("first_idx").limit(10).collect()
+        raise DuplicateObjectError(f"{n} object ids were selected more than once, listed in {report_path}: "
+                                   + ", ".join(str(r["norad_id"]) for r in first) + (", ..." if n > 10 else ""))

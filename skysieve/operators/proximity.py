@@ -1,8 +1,8 @@
 """Time-aligned 3-D proximity self-join.
 
 A distance predicate cannot be a join key, so space is cut into cubic cells
-of side ``2r``. Side A keeps its own cell. Side B is copied into the 2x2x2
-cells its ball of radius ``r`` can touch. Any two objects closer than ``r`` at
+of side ``4r``. Side A keeps its own cell. Side B is copied into the cells
+that its ball of radius ``r`` touches, 3.4 of them on average. Any two objects closer than ``r`` at
 the same time therefore meet in exactly one equi-join key
 ``(time, cx, cy, cz)``: A's own cell. The exact distance filter then runs only
 on neighbours, and no pair is found twice, so no ``distinct`` is needed.
@@ -18,8 +18,6 @@ together) is split by adaptive execution's skew handling. Only narrow columns
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +43,28 @@ def _coordinate(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(float("nan")))
 
 
+def _own_cell(states: DataFrame, side: float) -> DataFrame:
+    """Add the cell (cx, cy, cz) that holds each position."""
+    return states.withColumns({f"c{c}": _cell(F.col(f"{c}_km"), side) for c in "xyz"})
+
+
+def _touched_cells(states: DataFrame, side: float, radius_km: float) -> DataFrame:
+    """Copy each position into every cell that lies within ``radius_km`` of it along the axes."""
+    for c in "xyz":
+        cells = F.sequence(*[_cell(F.col(f"{c}_km") + F.lit(r), side) for r in (-radius_km, radius_km)])
+        states = states.select("*", F.explode(cells).alias(f"c{c}"))
+    return states
+
+
+def _distance(a: str, b: str) -> Column:
+    return norm3(*[F.col(f"{a}.{c}_km") - F.col(f"{b}.{c}_km") for c in "xyz"])
+
+
+def _positions(states: DataFrame, id_col: str, order_col: str, time_col: str) -> DataFrame:
+    return states.select(F.col(id_col).alias("id"), F.col(order_col).alias("place"), F.col(time_col).alias("t"),
+                         *[_coordinate(c).alias(c) for c in ("x_km", "y_km", "z_km")])
+
+
 def close_pairs(states: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
                 id_col: str = "norad_id", time_col: str = "epoch_ts",
                 order_col: str | None = None) -> DataFrame:
@@ -55,33 +75,15 @@ def close_pairs(states: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
     the id). Output: id_A, id_B, time column, distance_km. Rows with a null
     or NaN coordinate never match.
     """
-    order_col = order_col or id_col
-    side = 2.0 * float(radius_km)
-    base = states.select(
-        F.col(id_col).alias("_id"), F.col(order_col).alias("_ord"), F.col(time_col).alias("_t"),
-        *[_coordinate(c).alias(c) for c in ("x_km", "y_km", "z_km")])
-
-    a = base.select(
-        F.col("_id").alias("a_id"), F.col("_ord").alias("a_ord"), "_t",
-        F.col("x_km").alias("ax"), F.col("y_km").alias("ay"), F.col("z_km").alias("az"),
-        _cell(F.col("x_km"), side).alias("cx"), _cell(F.col("y_km"), side).alias("cy"),
-        _cell(F.col("z_km"), side).alias("cz"))
-
-    low = {c: _cell(F.col(f"{c}_km") - F.lit(float(radius_km)), side) for c in "xyz"}
-    touched = F.array(*[
-        F.struct((low["x"] + dx).alias("cx"), (low["y"] + dy).alias("cy"),
-                 (low["z"] + dz).alias("cz"))
-        for dx, dy, dz in itertools.product((0, 1), repeat=3)])
-    b = base.select(
-        F.col("_id").alias("b_id"), F.col("_ord").alias("b_ord"), "_t",
-        F.col("x_km").alias("bx"), F.col("y_km").alias("by"), F.col("z_km").alias("bz"),
-        F.explode(touched).alias("cell")).select("*", "cell.*").drop("cell")
-
-    dist = norm3(F.col("ax") - F.col("bx"), F.col("ay") - F.col("by"), F.col("az") - F.col("bz"))
-    joined = a.join(b.hint("merge"), ["_t", "cx", "cy", "cz"]).where(F.col("a_ord") < F.col("b_ord"))
-    return (joined.select(F.col("a_id").alias("id_A"), F.col("b_id").alias("id_B"),
-                          F.col("_t").alias(time_col), dist.alias("distance_km"))
-            .where(F.col("distance_km") < F.lit(float(radius_km))))
+    radius = float(radius_km)
+    base = _positions(states, id_col, order_col or id_col, time_col)
+    a = _own_cell(base, 4 * radius).alias("a")
+    b = _touched_cells(base, 4 * radius, radius).alias("b").hint("merge")
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("t", "cx", "cy", "cz")]
+    return (a.join(b, [*same, F.col("a.place") < F.col("b.place")])
+            .select(F.col("a.id").alias("id_A"), F.col("b.id").alias("id_B"), F.col("a.t").alias(time_col),
+                    _distance("a", "b").alias("distance_km"))
+            .where(F.col("distance_km") < F.lit(radius)))
 
 
 def closest_per_pair(pairs: DataFrame, time_col: str = "epoch_ts") -> DataFrame:
@@ -101,28 +103,16 @@ def pairs_with(states: DataFrame, watched_id: int, radius_km: float = SCREEN_RAD
                id_col: str = "norad_id", time_col: str = "epoch_ts") -> DataFrame:
     """Like :func:`close_pairs` restricted to pairs that include one watched object.
 
-    Only the watched object's states are bucketed on side A, so the work is
-    one pass over the other objects' states instead of a full self-join.
+    Only the watched object's few states are copied into neighbouring cells.
+    The join's kind is left to the measured sizes, so they are usually
+    broadcast and the other objects' states are not shuffled.
     """
-    coords = [_coordinate(c).alias(c) for c in ("x_km", "y_km", "z_km")]
-    positions = states.select(id_col, time_col, *coords)
-    watched = positions.where(F.col(id_col) == F.lit(int(watched_id)))
-    others = positions.where(F.col(id_col) != F.lit(int(watched_id)))
-    side = 2.0 * float(radius_km)
-    a = watched.select(
-        F.col(time_col).alias("_t"), F.col("x_km").alias("ax"), F.col("y_km").alias("ay"),
-        F.col("z_km").alias("az"), _cell(F.col("x_km"), side).alias("cx"),
-        _cell(F.col("y_km"), side).alias("cy"), _cell(F.col("z_km"), side).alias("cz"))
-    low = {c: _cell(F.col(f"{c}_km") - F.lit(float(radius_km)), side) for c in "xyz"}
-    touched = F.array(*[
-        F.struct((low["x"] + dx).alias("cx"), (low["y"] + dy).alias("cy"),
-                 (low["z"] + dz).alias("cz"))
-        for dx, dy, dz in itertools.product((0, 1), repeat=3)])
-    b = others.select(
-        F.col(id_col).alias("other_id"), F.col(time_col).alias("_t"),
-        F.col("x_km").alias("bx"), F.col("y_km").alias("by"), F.col("z_km").alias("bz"),
-        F.explode(touched).alias("cell")).select("*", "cell.*").drop("cell")
-    dist = norm3(F.col("ax") - F.col("bx"), F.col("ay") - F.col("by"), F.col("az") - F.col("bz"))
-    return (a.join(b.hint("merge"), ["_t", "cx", "cy", "cz"])
-            .select("other_id", F.col("_t").alias(time_col), dist.alias("distance_km"))
-            .where(F.col("distance_km") < F.lit(float(radius_km))))
+    radius = float(radius_km)
+    base = _positions(states, id_col, id_col, time_col)
+    watched = _touched_cells(base.where(F.col("id") == F.lit(int(watched_id))), 4 * radius, radius).alias("a")
+    others = _own_cell(base.where(F.col("id") != F.lit(int(watched_id))), 4 * radius).alias("b")
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("t", "cx", "cy", "cz")]
+    return (others.join(watched, same)
+            .select(F.col("b.id").alias("other_id"), F.col("b.t").alias(time_col),
+                    _distance("a", "b").alias("distance_km"))
+            .where(F.col("distance_km") < F.lit(radius)))

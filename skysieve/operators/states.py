@@ -27,13 +27,15 @@ def merge_states(deliveries: DataFrame) -> DataFrame:
     so rows loaded twice collapse and later corrections replace earlier rows.
     The rule is a commutative, idempotent merge: merging a current table with
     new deliveries is this call on their union, in any order, any number of
-    times.
+    times. Keys hardly repeat, so rows are dealt out by key first: combining them
+    before the shuffle would only sort them once more.
     """
     pick = F.min(F.struct(
         (-F.unix_micros("received_ts")).alias("k_received"),
         F.col("state_id").alias("k_state"),
         F.struct(*STATE_COLUMNS).alias("row"))).alias("best")
-    return (deliveries.groupBy("norad_id", "epoch_ts", "provider").agg(pick)
+    key = ["norad_id", "epoch_ts", "provider"]
+    return (deliveries.repartition(*key).groupBy(*key).agg(pick)
             .select("best.row.*"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +20,19 @@ def ingest_catalog(spark: SparkSession, tables_dir: str, output_dir: str | None
     mean_motion, line1, line2) as written.
     """
     out = output_dir or new_run_dir(spark, "ingest_catalog")
-    classified = cat.classify_groups(tables.read_tle_lines(spark, tables_dir))
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cat.accepted_records(classified).write.parquet(f"{out}/catalog")
-        cat.rejected_groups(classified).write.parquet(f"{out}/rejects")
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(f"{out}/catalog")
+    return write_catalog(tables.read_tle_lines(spark, tables_dir), out)
+
+
+def write_catalog(lines: DataFrame, out: str) -> DataFrame:
+    """Frame and check element lines, write every group to ``out``/groups, return the accepted ones.
+
+    One write, partitioned by ``accepted``, holds the catalog and the rejects with
+    their reason.
+    """
+    groups = cat.classify_groups(lines).withColumn("accepted", F.col("reason").isNull())
+    groups.write.partitionBy("accepted").parquet(f"{out}/groups")
+    written = lines.sparkSession.read.schema(groups.schema).parquet(f"{out}/groups")
+    return cat.accepted_records(written.where("accepted"))
 
 
 def ingest_catalog_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysieve import fs
+from skysieve import fs, stages
 from skysieve.operators import states as st
 from skysieve.operators.features import add_features
 from skysieve.operators.proximity import SCREEN_RADIUS_KM
@@ -13,7 +13,7 @@ from skysieve.operators.refine import EVENT_GATE_KM, FINE_FIRST_S, FINE_LAST_S,
 from skysieve.operators.screening import (candidates_from_states, involved_objects as _involved,
                                           watched_object_passes)
 from skysieve.plans.catalog import LATEST_ELEMENTS_SQL, current_catalog
-from skysieve.schemas import EVENT_COLUMNS, EVENTS, CANDIDATES
+from skysieve.schemas import EVENT_COLUMNS, EVENTS
 from skysieve.session import new_run_dir
 from skysieve.sources import tables
 from skysieve.sources.csv import read_csv_table, write_csv_table
@@ -70,20 +70,21 @@ def pair_separation_series(spark: SparkSession, tables_dir: str, a: int | None =
     return st.pair_separation(states, a, b)
 
 
-def _save_candidates(spark: SparkSession, states: DataFrame, path: str,
-                     radius_km: float) -> DataFrame:
-    if not fs.is_complete(spark, path):
-        candidates_from_states(states, radius_km).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def proximity_candidates(spark: SparkSession, tables_dir: str, step_s: int = 60,
                          radius_km: float = SCREEN_RADIUS_KM,
                          output_dir: str | None = None) -> DataFrame:
-    """Screen all usable objects; save and return the candidate table."""
+    """Screen all usable objects; save and return the candidate table.
+
+    A rerun on ``output_dir`` reuses candidates of the same deliveries, step and radius.
+    """
     out = output_dir or new_run_dir(spark, "proximity_candidates")
-    states = screening_states(spark, tables_dir, step_s)
-    return _save_candidates(spark, states, f"{out}/candidates", radius_km)
+    made_from = [_deliveries_mark(spark, tables_dir), step_s, float(radius_km)]
+    return stages.saved(spark, f"{out}/candidates", made_from, lambda: candidates_from_states(
+        screening_states(spark, tables_dir, step_s), radius_km))
+
+
+def _deliveries_mark(spark: SparkSession, tables_dir: str) -> list[str]:
+    return fs.content_mark(spark, f"{tables_dir.rstrip('/')}/ephemeris.parquet")
 
 
 def station_proximity(spark: SparkSession, tables_dir: str, watched_id: int = STATION_ID,
@@ -102,60 +103,63 @@ def involved_objects(spark: SparkSession, tables_dir: str, step_s: int = 60,
 def refine_encounters(spark: SparkSession, tables_dir: str, step_s: int = 60,
                       radius_km: float = SCREEN_RADIUS_KM, gate_km: float = EVENT_GATE_KM,
                       first_s: int = FINE_FIRST_S, last_s: int = FINE_LAST_S) -> DataFrame:
-    """Candidates refined to a one-second closest approach from interpolated states."""
-    states = screening_states(spark, tables_dir, step_s)
+    """Candidates refined to a one-second closest approach from interpolated states.
+
+    The screening states are written once and read by the pair search and the
+    refinement.
+    """
+    run = new_run_dir(spark, "refine_encounters")
+    states = stages.saved(spark, f"{run}/screen", [], lambda: screening_states(spark, tables_dir, step_s))
     candidates = candidates_from_states(states, radius_km)
     return refine_from_states(candidates, states, step_s, first_s, last_s, gate_km)
 
 
-class DatasetRun:
-    """Folder layout of one ephemeris dataset run; a rerun on the same folder resumes."""
+def ephemeris_dataset(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                      step_s: int = 60, radius_km: float = SCREEN_RADIUS_KM,
+                      gate_km: float = EVENT_GATE_KM) -> dict[str, DataFrame]:
+    """Delivered states and element text to labelled encounter events, stage by stage.
 
-    def __init__(self, run_dir: str):
-        self.run_dir = run_dir.rstrip("/")
-        self.states = f"{self.run_dir}/states"
-        self.screen = f"{self.run_dir}/screen"
-        self.candidates = f"{self.run_dir}/candidates"
-        self.events = f"{self.run_dir}/events"
+    ``states``: deliveries merged into the state table. ``screen``: one screening
+    state per object and coarse time, shuffled once for the pair search and the
+    refinement. ``candidates``: close pairs. ``events``: refined from the saved
+    candidates, with features of each object's latest element set. A rerun on
+    ``run_dir`` reuses every finished stage that has the same input and parameters.
+    """
+    run = run_dir or new_run_dir(spark, "events_from_ephemeris")
+    made_from: list = [_deliveries_mark(spark, tables_dir)]
+    states = stages.saved(spark, f"{run}/states", made_from,
+                          lambda: st.merge_states(tables.read_ephemeris(spark, tables_dir)))
+    made_from = [*made_from, step_s]
+    screen = stages.saved(spark, f"{run}/screen", made_from, lambda: st.screening_states(states, step_s))
+    made_from = [*made_from, float(radius_km)]
+    candidates = stages.saved(spark, f"{run}/candidates", made_from,
+                              lambda: candidates_from_states(screen, radius_km))
+    made_from = [*made_from, float(gate_km),
+                 fs.content_mark(spark, f"{tables_dir.rstrip('/')}/tle_lines.parquet")]
+    events = stages.saved(spark, f"{run}/events", made_from, lambda: add_features(
+        refine_from_states(candidates, screen, step_s, gate_km=gate_km),
+        current_catalog(spark, tables_dir), with_label=True).select(*EVENT_COLUMNS))
+    return {"states": states, "screen": screen, "candidates": candidates, "events": events}
 
 
 def build_events_from_ephemeris(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                                 step_s: int = 60, radius_km: float = SCREEN_RADIUS_KM,
                                 gate_km: float = EVENT_GATE_KM, with_label: bool = True) -> DataFrame:
-    """Delivered states and element text to labelled encounter events.
-
-    Steps: merge deliveries into the state table; reduce it once to one
-    screening state per object and coarse time; screen and save candidates;
-    refine from the saved candidates; attach features from each object's
-    latest element set; write the events. Each step's output is kept in
-    ``run_dir``, so the screening states are shuffled once and read by both
-    the pair search and the refinement, and rerunning with the same folder
-    reuses every finished step (a job stopped after screening resumes from
-    the saved candidates).
-    """
-    run = DatasetRun(run_dir or new_run_dir(spark, "events_from_ephemeris"))
-    if not fs.is_complete(spark, run.states):
-        st.merge_states(tables.read_ephemeris(spark, tables_dir)).write.parquet(run.states)
-    if not fs.is_complete(spark, run.screen):
-        st.screening_states(spark.read.parquet(run.states), step_s).write.parquet(run.screen)
-    states = spark.read.parquet(run.screen)
-    candidates = _save_candidates(spark, states, run.candidates, radius_km)
-    if not fs.is_complete(spark, run.events):
-        refined = refine_from_states(candidates, states, step_s, gate_km=gate_km)
-        events = add_features(refined, current_catalog(spark, tables_dir), with_label=True)
-        events.select(*EVENT_COLUMNS).write.parquet(run.events)
-    events = spark.read.parquet(run.events)
-    if not with_label:
-        events = events.drop("is_high_risk")
-    return events
+    """The events of :func:`ephemeris_dataset`, ready for training or, without label, for scoring."""
+    events = ephemeris_dataset(spark, tables_dir, run_dir, step_s, radius_km, gate_km)["events"]
+    return events if with_label else events.drop("is_high_risk")
 
 
 def events_csv_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the ephemeris dataset as a headed CSV in training column order and read it back."""
+    """Write the ephemeris dataset as a headed CSV in training column order and read it back.
+
+    Every export is a new version in ``events_csv``; the newest one replaces those
+    before it, also when it is empty.
+    """
     out = output_dir or new_run_dir(spark, "events_csv")
     events = build_events_from_ephemeris(spark, tables_dir, run_dir=f"{out}/run")
-    write_csv_table(events.select(*EVENT_COLUMNS), f"{out}/events_csv")
-    return read_csv_table(spark, f"{out}/events_csv", EVENTS)
+    write_csv_table(events.select(*EVENT_COLUMNS), stages.new_version(f"{out}/events_csv", []))
+    return read_csv_table(spark, stages.newest(spark, f"{out}/events_csv"), EVENTS)
 
 
 def stage_counts(spark: SparkSession, tables_dir: str, step_s: int = 60,
@@ -165,19 +169,16 @@ def stage_counts(spark: SparkSession, tables_dir: str, step_s: int = 60,
     Runs the dataset job once and counts its saved tables, so each stage is
     counted from what the job really produced.
     """
-    run = DatasetRun(new_run_dir(spark, "stage_counts"))
-    events = build_events_from_ephemeris(spark, tables_dir, run.run_dir, step_s, radius_km)
-    merged = spark.read.parquet(run.states)
-    screen = spark.read.parquet(run.screen)
+    made = ephemeris_dataset(spark, tables_dir, None, step_s, radius_km)
     parts = [
         ("states", tables.read_ephemeris(spark, tables_dir)),
-        ("merged_states", merged),
+        ("merged_states", made["states"]),
         # One screening state per object and time, on the coarse grid or not.
-        ("screen_states", merged.select("norad_id", "epoch_ts").distinct()),
-        ("failed_objects", st.failed_tracks(screen)),
-        ("candidates", spark.read.parquet(run.candidates)),
-        ("events", events),
-        ("high_risk", events.where(F.col("is_high_risk") == 1)),
+        ("screen_states", made["states"].select("norad_id", "epoch_ts").distinct()),
+        ("failed_objects", st.failed_tracks(made["screen"])),
+        ("candidates", made["candidates"]),
+        ("events", made["events"]),
+        ("high_risk", made["events"].where(F.col("is_high_risk") == 1)),
     ]
     counted = None
     for order, (name, df) in enumerate(parts):

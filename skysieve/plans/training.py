@@ -1,24 +1,23 @@
 """Risk-model jobs: training data, class guard, split, weights, models, evaluation and registry.
 
 Trained production models are kept in a registry under the shared work
-folder, one folder per training table and one sub-folder per saved
-version. A version is never overwritten; loading takes the newest
-complete one. A model folder is marked complete only after MLlib has
+folder, under a key of the encounter history that they were trained on: new
+history needs a new model. A version is never overwritten; loading takes the
+newest complete one. A model folder is marked complete only after MLlib has
 finished writing it, so a job that dies mid-save never leaves a model that
-scoring would pick up.
+scoring would pick up. Scoring never trains: without a model it stops.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysieve import fs
+from skysieve import fs, stages
 from skysieve.operators import evaluation as ev
 from skysieve.operators import model as mdl
+from skysieve.plans.tracks import build_events_from_elements
 from skysieve.schemas import LABEL_COLUMN
 from skysieve.session import new_run_dir, run_stamp, work_dir
 from skysieve.sources import tables
@@ -35,8 +34,9 @@ class ModelNotFoundError(FileNotFoundError):
 # ---------------------------------------------------------------- registry
 
 def registry_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Registry folder of models trained on ``tables_dir``'s encounter history."""
-    key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    """Registry folder of models trained on ``tables_dir``'s encounter history as it is now."""
+    table = f"{tables_dir.rstrip('/')}/encounter_history.parquet"
+    key = stages.key_of([table, fs.content_mark(spark, table)])
     return f"{work_dir(spark)}/skysieve/models/{MODEL_NAME}/{key}"
 
 
@@ -48,14 +48,6 @@ def save_model(spark: SparkSession, model: PipelineModel, registry: str) -> str:
     return path
 
 
-def latest_model_path(spark: SparkSession, registry: str) -> str | None:
-    """Newest completely saved version under ``registry``, or None."""
-    for name in reversed(fs.list_subdirs(spark, registry)):
-        if fs.exists(spark, f"{registry}/{name}/{_COMPLETE}"):
-            return f"{registry}/{name}"
-    return None
-
-
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """Load a saved model; a missing or half-written folder is an error, not an empty model."""
     if not fs.exists(spark, f"{path.rstrip('/')}/{_COMPLETE}"):
@@ -65,17 +57,14 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
 
 def production_model(spark: SparkSession, tables_dir: str,
                      model_path: str | None = None) -> PipelineModel:
-    """The model to score with.
+    """The saved model at ``model_path``, or the newest one trained on ``tables_dir``'s history.
 
-    With ``model_path`` that model must exist. Without it, the newest model
-    trained on ``tables_dir``'s encounter history is used, and when there is
-    none yet the production model is trained and saved first.
+    A missing model is an error; :func:`train_boosted_trees` saves one.
     """
-    if model_path:
-        return load_model(spark, model_path)
-    found = latest_model_path(spark, registry_dir(spark, tables_dir))
+    registry = registry_dir(spark, tables_dir)
+    found = model_path or stages.newest(spark, registry, marker=_COMPLETE)
     if found is None:
-        found = fit_boosted_trees(spark, tables_dir).model_path
+        raise ModelNotFoundError(f"no model of this encounter history in {registry}; train one first")
     return load_model(spark, found)
 
 
@@ -85,11 +74,9 @@ def training_events(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Write the fit rows and the quarantined rows; return the fit rows as written."""
     out = output_dir or new_run_dir(spark, "training_events")
     history = tables.read_encounter_history(spark, tables_dir)
-    if not fs.is_complete(spark, f"{out}/quarantine"):
-        mdl.training_quarantine(history).write.parquet(f"{out}/quarantine")
-    if not fs.is_complete(spark, f"{out}/events"):
-        mdl.training_events(history).write.parquet(f"{out}/events")
-    return spark.read.parquet(f"{out}/events")
+    made_from = _history_mark(spark, tables_dir)
+    stages.saved(spark, f"{out}/quarantine", made_from, lambda: mdl.training_quarantine(history))
+    return stages.saved(spark, f"{out}/events", made_from, lambda: mdl.training_events(history))
 
 
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,21 +84,29 @@ def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mdl.class_counts(mdl.training_events(tables.read_encounter_history(spark, tables_dir)))
 
 
-def prepare_split(spark: SparkSession, tables_dir: str, run_dir: str,
-                  seed: int = mdl.DEFAULT_SEED,
-                  min_positives: int = mdl.MIN_POSITIVES) -> DataFrame:
+def split_events(spark: SparkSession, events: DataFrame, run_dir: str, made_from: list,
+                 seed: int = mdl.DEFAULT_SEED, min_positives: int = mdl.MIN_POSITIVES) -> DataFrame:
     """Fit events with ``is_test``, written to ``run_dir``; stops first if the class guard fails.
 
-    A rerun on the same folder reuses the written split.
+    A rerun on the same folder reuses the split if ``made_from`` and the parameters are the same.
     """
-    path = f"{run_dir}/split"
-    if not fs.is_complete(spark, path):
-        events = training_events(spark, tables_dir, run_dir)
+    def make() -> DataFrame:
         counts = mdl.collect_class_counts(events)
         mdl.check_class_guard(counts, min_positives)
-        mdl.stratified_split(events, mdl.test_quota(counts), seed,
-                             max(counts.values())).write.parquet(path)
-    return spark.read.parquet(path)
+        return mdl.stratified_split(events, mdl.test_quota(counts), seed, max(counts.values()))
+    return stages.saved(spark, f"{run_dir}/split", [made_from, seed, min_positives], make)
+
+
+def prepare_split(spark: SparkSession, tables_dir: str, run_dir: str,
+                  seed: int = mdl.DEFAULT_SEED,
+                  min_positives: int = mdl.MIN_POSITIVES) -> DataFrame:
+    """:func:`split_events` of the encounter history."""
+    return split_events(spark, training_events(spark, tables_dir, run_dir), run_dir,
+                        _history_mark(spark, tables_dir), seed, min_positives)
+
+
+def _history_mark(spark: SparkSession, tables_dir: str) -> list[str]:
+    return fs.content_mark(spark, f"{tables_dir.rstrip('/')}/encounter_history.parquet")
 
 
 def stratified_split(spark: SparkSession, tables_dir: str, seed: int = mdl.DEFAULT_SEED) -> DataFrame:
@@ -156,36 +151,41 @@ def _weights_by_class(weights: DataFrame, value_col: str = "weight") -> dict[int
     return {int(r[LABEL_COLUMN]): float(r[value_col]) for r in weights.collect()}
 
 
-def fit_random_forest(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
-                      seed: int = mdl.DEFAULT_SEED) -> FittedModel:
-    run = run_dir or new_run_dir(spark, "random_forest")
-    split = prepare_split(spark, tables_dir, run, seed)
+def fit_random_forest(split: DataFrame, seed: int = mdl.DEFAULT_SEED,
+                      max_training_rows: int = 1_000_000) -> FittedModel:
+    """Fit the baseline forest on the training split.
+
+    Its deep trees grow with the rows and are held on Spark's driver, so above
+    ``max_training_rows`` it is fitted on a seeded sample of about that many; the
+    class weights are those of the sample.
+    """
     train = _train_rows(split)
+    n = train.count()
+    if n > max_training_rows:
+        train = train.sample(max_training_rows / n, seed)
     weights = _weights_by_class(mdl.balanced_weights(train))
-    model = mdl.random_forest(seed).fit(mdl.with_weight(train, weights))
-    return FittedModel(model, split)
+    return FittedModel(mdl.random_forest(seed).fit(mdl.with_weight(train, weights)), split)
 
 
-def fit_boosted_trees(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
-                      seed: int = mdl.DEFAULT_SEED, save: bool = True) -> FittedModel:
-    """Fit the production model on the training split and save it to the registry."""
-    run = run_dir or new_run_dir(spark, "boosted_trees")
-    split = prepare_split(spark, tables_dir, run, seed)
+def fit_boosted_trees(spark: SparkSession, split: DataFrame, registry: str | None,
+                      seed: int = mdl.DEFAULT_SEED) -> FittedModel:
+    """Fit the production model on the training split and save it under ``registry``, if given."""
     train = _train_rows(split)
     w = mdl.positive_weight(train).first()["weight"]
     model = mdl.boosted_trees(seed).fit(mdl.with_weight(train, {0: 1.0, 1: float(w)}))
-    path = save_model(spark, model, registry_dir(spark, tables_dir)) if save else None
-    return FittedModel(model, split, path)
+    return FittedModel(model, split, save_model(spark, model, registry) if registry else None)
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str, seed: int = mdl.DEFAULT_SEED) -> DataFrame:
     """Test-split predictions of the class-weighted baseline forest."""
-    return fit_random_forest(spark, tables_dir, seed=seed).test_predictions()
+    split = prepare_split(spark, tables_dir, new_run_dir(spark, "random_forest"), seed)
+    return fit_random_forest(split, seed).test_predictions()
 
 
 def train_boosted_trees(spark: SparkSession, tables_dir: str, seed: int = mdl.DEFAULT_SEED) -> DataFrame:
     """Test-split predictions of the production boosted model, which is saved."""
-    return fit_boosted_trees(spark, tables_dir, seed=seed).test_predictions()
+    split = prepare_split(spark, tables_dir, new_run_dir(spark, "boosted_trees"), seed)
+    return fit_boosted_trees(spark, split, registry_dir(spark, tables_dir), seed).test_predictions()
 
 
 def importance_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -205,9 +205,11 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every fit event with the fitted and with the saved-and-loaded model.
 
     Both models run in one pass over the events, so no join is needed to
-    line the two probabilities up.
+    line the two probabilities up. The model is saved in the run's own folder,
+    not as a production model.
     """
-    fitted = fit_boosted_trees(spark, tables_dir)
+    run = new_run_dir(spark, "model_roundtrip")
+    fitted = fit_boosted_trees(spark, prepare_split(spark, tables_dir, run), f"{run}/model")
     loaded = load_model(spark, fitted.model_path)
     events = fitted.split.drop("is_test")
     first = mdl.score(fitted.model, events, "probability_saved", "_p1").drop("_p1")
@@ -226,16 +228,27 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, output_dir: str | N
                        seed: int = mdl.DEFAULT_SEED) -> DataFrame:
     """Guard, split, baseline and boosted models, evaluation tables and the saved model.
 
-    Writes under the run folder: the split, each model's test predictions
-    and confusion matrix, the boosted model's PR curve, PR area and feature
-    importances. The boosted model goes to the registry. Returns both
-    models' classification reports.
+    Returns both models' classification reports on the encounter history's
+    test split; :func:`evaluate_models` says what is written.
     """
     run = output_dir or new_run_dir(spark, "train_and_evaluate")
-    prepare_split(spark, tables_dir, run, seed)
+    split = prepare_split(spark, tables_dir, run, seed)
+    return evaluate_models(spark, split, run, registry_dir(spark, tables_dir), seed)
+
+
+def evaluate_models(spark: SparkSession, split: DataFrame, run: str, registry: str,
+                    seed: int = mdl.DEFAULT_SEED) -> DataFrame:
+    """Fit both models on a split and report on its test rows.
+
+    Writes under ``run``, in a new version for each call: each model's test
+    predictions and confusion matrix, the boosted model's PR curve, PR area and
+    feature importances. The boosted model goes to ``registry``.
+    """
+    run = stages.new_version(f"{run}/evaluation", seed)
     reports = []
-    for name, fit in (("random_forest", fit_random_forest), ("boosted_trees", fit_boosted_trees)):
-        fitted = fit(spark, tables_dir, run, seed)
+    for name in ("random_forest", "boosted_trees"):
+        fitted = (fit_random_forest(split, seed) if name == "random_forest"
+                  else fit_boosted_trees(spark, split, registry, seed))
         fitted.test_predictions().write.parquet(f"{run}/{name}/predictions")
         predictions = spark.read.parquet(f"{run}/{name}/predictions")
         ev.confusion_matrix(predictions).write.parquet(f"{run}/{name}/confusion_matrix")
@@ -250,6 +263,28 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, output_dir: str | N
     return reports[0].unionByName(reports[1])
 
 
+def numbered_events(events: DataFrame) -> DataFrame:
+    """Give events of the dataset jobs, which name their pair only, the event_id that training needs."""
+    return events.withColumn("event_id", F.xxhash64("id_A", "id_B"))
+
+
+def train_from_built_events(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                            seed: int = mdl.DEFAULT_SEED) -> DataFrame:
+    """Build labelled events from element text, then train and evaluate both models on them.
+
+    The events are read back from where the dataset job wrote them, and the boosted
+    model is saved in the run folder.
+    """
+    run = output_dir or new_run_dir(spark, "train_from_built_events")
+    build_events_from_elements(spark, tables_dir, output_dir=f"{run}/dataset")
+    return evaluate_models(spark, built_split(spark, run, seed), run, f"{run}/model", seed)
+
+
+def built_split(spark: SparkSession, run: str, seed: int = mdl.DEFAULT_SEED) -> DataFrame:
+    """The split of the events that a dataset job wrote to ``run``/dataset."""
+    events = numbered_events(spark.read.parquet(f"{run}/dataset/events"))
+    return split_events(spark, mdl.training_events(events), run, [], seed)
+
 
 # Check SQL (DuckDB dialect): the same results stated declaratively over a view named encounter_history.
 

@@ -1,6 +1,6 @@
 """Declared schemas of the input tables and of the tables the jobs write."""
 
-from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType,
                                TimestampType)
 
@@ -43,22 +43,9 @@ CATALOG = _schema(
     ("name", StringType()), ("norad_id", LongType()), ("mean_motion", DoubleType()),
     ("line1", StringType()), ("line2", StringType()))
 
-#: Accepted catalog records with their place in the landed file.
-CATALOG_RECORDS = _schema(
-    ("source_file", StringType()), ("record_no", LongType()), ("name", StringType()),
-    ("norad_id", LongType()), ("mean_motion", DoubleType()), ("line1", StringType()),
-    ("line2", StringType()))
-
-#: Coarse screening candidates.
-CANDIDATES = _schema(
-    ("id_A", LongType()), ("id_B", LongType()), ("approx_tca_ts", TimestampType()),
-    ("approx_tca_jd", DoubleType()), ("coarse_distance_km", DoubleType()))
-
 #: Alerts: events without the label, ranked by time, with the model's probability.
 ALERTS = _schema(
     ("rank", LongType()), ("id_A", LongType()), ("id_B", LongType()), ("tca_jd", DoubleType()),
     ("miss_distance_km", DoubleType()), ("relative_velocity_km_s", DoubleType()),
     ("inclination_diff", DoubleType()), ("eccentricity_diff", DoubleType()),
     ("raan_diff", DoubleType()), ("probability", DoubleType()))
-
-BOOLEAN = BooleanType()

@@ -12,18 +12,18 @@ or any other Spark source) and keeps its tables as merge-on-read logs
   current tables are order-free merges, so no row is ever discarded for
   arriving late and the final tables equal the batch jobs over all rows.
 
-Element files are expected to land whole (a landing system writes each
-file as one object), so every file in a micro-batch is complete.
+A micro-batch may hold only part of an element file: lines whose record is not
+complete yet wait and are framed again with the next batch.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from skysieve import schemas
@@ -52,6 +52,9 @@ _REJECTS = StructType([
     StructField("reason", StringType()), StructField("n_lines", IntegerType()),
     StructField("raw_first_line", StringType())])
 
+#: Delivered states with the UTC day of their time, which the log is partitioned by.
+_STATES_BY_DAY = StructType([*schemas.EPHEMERIS.fields, StructField("epoch_day", DateType())])
+
 #: Close pairs found at one coarse time by one micro-batch.
 _PAIRS = StructType([
     StructField("id_A", LongType()), StructField("id_B", LongType()),
@@ -95,15 +98,23 @@ class CatalogStream:
         self.max_live = max_live
         self.elements = BatchLog(spark, folders.table("element_log"), _ELEMENT_CANDIDATES)
         self.rejects = BatchLog(spark, folders.table("rejects"), _REJECTS)
+        #: After each batch, all lines whose record still lacks some of its three lines.
+        self.waiting = BatchLog(spark, folders.table("waiting_lines"), schemas.TLE_LINES)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        classified = cat.classify_groups(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        record = Window.partitionBy("source_file", F.floor(F.col("line_no") / 3))
+        lines = (lines.select(*schemas.TLE_LINES.fieldNames())
+                 .unionByName(self.waiting.read_newest(before=batch_id))
+                 .withColumn("_complete", F.size(F.collect_set("line_no").over(record)) == 3)
+                 .persist(StorageLevel.MEMORY_AND_DISK))
         try:
+            classified = cat.classify_groups(lines.where("_complete").dropDuplicates(["line_id"]))
             accepted = el.element_candidates(cat.accepted_records(classified, keep_landed=True))
             self.elements.append(el.latest_elements(accepted).drop("epoch_ts"), batch_id)
             self.rejects.append(cat.rejected_groups(classified), batch_id)
+            self.waiting.append(lines.where("not _complete"), batch_id)
         finally:
-            classified.unpersist()
+            lines.unpersist()
         # The element log keeps one latest set per object; rejects are plain rows.
         self.elements.compact_when_over(el.latest_elements, self.max_live)
         self.rejects.compact_when_over(lambda rows: rows, self.max_live)
@@ -115,9 +126,18 @@ class CatalogStream:
         """The current catalog: one latest element set per object."""
         return el.latest_elements(self.elements.read()).select(*el.LATEST_COLUMNS)
 
+    def current_rejects(self) -> DataFrame:
+        """Rejected records, with those that still lack lines as partial ones."""
+        partial = cat.rejected_groups(cat.classify_groups(self.waiting.read_newest()))
+        return self.rejects.read().unionByName(partial)
+
 
 # ---------------------------------------------------------------- states and proximity
 
+def _merged_by_day(deliveries: DataFrame) -> DataFrame:
+    return st.merge_states(deliveries).withColumn("epoch_day", F.to_date("epoch_ts"))
+
+
 class StateStream:
     """Deliveries to the merged state table, optionally re-screening the touched coarse times."""
 
@@ -131,12 +151,12 @@ class StateStream:
         self.screen = screen
         self.on_batch = on_batch
         self.max_live = max_live
-        self.states = BatchLog(spark, folders.table("state_log"), schemas.EPHEMERIS)
+        self.states = BatchLog(spark, folders.table("state_log"), _STATES_BY_DAY, ("epoch_day",))
         self.pairs = BatchLog(spark, folders.table("pair_log"), _PAIRS)
         self.screened = BatchLog(spark, folders.table("screened_times"), _SCREENED_TIMES)
 
     def process(self, deliveries: DataFrame, batch_id: int) -> None:
-        self.states.append(st.merge_states(deliveries), batch_id)
+        self.states.append(_merged_by_day(deliveries), batch_id)
         if self.screen:
             self._screen_touched_times(deliveries, batch_id)
         self._compact()
@@ -145,7 +165,7 @@ class StateStream:
 
     def _compact(self) -> None:
         """Fold the logs once they hold too many folders; every merge keeps the current table."""
-        self.states.compact_when_over(st.merge_states, self.max_live)
+        self.states.compact_when_over(_merged_by_day, self.max_live)
         if self.screen:
             # Pairs first, while the screened-time log still names every newest version.
             self.pairs.compact_when_over(self._newest_pairs, self.max_live)
@@ -161,8 +181,8 @@ class StateStream:
     def _screen_touched_times(self, deliveries: DataFrame, batch_id: int) -> None:
         """Re-screen every coarse time this batch delivered a state for.
 
-        The states at those times are merged from the whole log, so the new
-        pairs are exactly what a full screen finds at those times now; they
+        The states at those times are merged from the log's partitions of the
+        touched days, so the new pairs are exactly what a full screen finds at those times now; they
         supersede every older version at the same times, including times
         where a correction moved a pair apart and no pair is left.
         """
@@ -170,8 +190,11 @@ class StateStream:
                    .select("epoch_ts").distinct())
         touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            at_touched = self.states.read().join(touched, "epoch_ts", "left_semi")
+            days = [r[0] for r in touched.select(F.to_date("epoch_ts")).distinct().collect()]
+            of_days = self.states.read().where(F.col("epoch_day").isin(days))
+            at_touched = of_days.join(touched, "epoch_ts", "left_semi")
             screen = st.screening_states(st.merge_states(at_touched), self.step_s)
+            screen = screen.where(~st.position_failed())  # else they would all meet in one cell
             pairs = close_pairs(screen, self.radius_km, "norad_id", "epoch_ts")
             version = F.lit(int(batch_id)).cast("bigint").alias("version")
             self.pairs.append(pairs.select("*", version), batch_id)
@@ -225,6 +248,7 @@ class AlertStream:
         self.catalog = CatalogStream(spark, folders)
         self.states = StateStream(spark, folders, step_s, radius_km, screen=True,
                                   on_batch=self.refresh)
+        self.events = VersionedTable(spark, folders.table("events"), schemas.EVENTS)
         self.alerts = VersionedTable(spark, folders.table("alerts"), schemas.ALERTS)
 
     def _catalog_batch(self, lines: DataFrame, batch_id: int) -> None:
@@ -239,8 +263,9 @@ class AlertStream:
         return add_features(refined, self.catalog.current(), with_label=False)
 
     def refresh(self, batch_id: int | None = None) -> None:
-        path = self.alerts.new_version_path()
-        rank_alerts(self.current_events(), self.model).write.parquet(path)
+        events, alerts = self.events.new_version_path(), self.alerts.new_version_path()
+        self.current_events().write.parquet(events)  # ranking reads them more than once
+        rank_alerts(self.spark.read.parquet(events), self.model).write.parquet(alerts)
 
     def start(self, lines: DataFrame, deliveries: DataFrame,
               once: bool = True) -> list[StreamingQuery]:

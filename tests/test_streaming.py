@@ -75,3 +75,23 @@ def test_catalog_stream_compaction_keeps_the_current_catalog(spark, tmp_path, sf
     want = current_catalog(spark, sf001).select(*el.LATEST_COLUMNS)
     assert sorted(tuple(r) for r in job.current().collect()) == sorted(tuple(r) for r in want.collect())
     assert job.elements.live_folder_count() <= 2
+
+
+def test_files_split_over_batches_lose_no_record(spark, tmp_path, sf001):
+    from skysieve.operators import catalog as cat
+    from skysieve.operators import elements as el
+    from skysieve.plans.catalog import current_catalog
+    from skysieve.schemas import TLE_LINES
+    from skysieve.sources import tables
+    from skysieve.streaming.jobs import CatalogStream
+
+    lines = tables.read_tle_lines(spark, sf001)
+    job = CatalogStream(spark, StreamFolders(str(tmp_path / "job")))
+    for part, rows in enumerate((lines.where("line_no < 10"), lines.where("line_no >= 10"))):
+        rows.coalesce(1).write.parquet(str(tmp_path / "landing" / f"part={part}"))
+        stream = spark.readStream.schema(TLE_LINES).parquet(str(tmp_path / "landing"))
+        await_all([job.start(stream, once=True)])
+    want = current_catalog(spark, sf001).select(*el.LATEST_COLUMNS)
+    assert sorted(map(tuple, job.current().collect())) == sorted(map(tuple, want.collect()))
+    rejects = cat.rejected_groups(cat.classify_groups(lines))
+    assert sorted(map(repr, job.current_rejects().collect())) == sorted(map(repr, rejects.collect()))
