@@ -39,13 +39,23 @@ def _coarse_slots(step_s: int, first_s: int, last_s: int) -> list[int]:
 def refine_from_states(candidates: DataFrame, states: DataFrame, step_s: int = 60,
                        first_s: int = FINE_FIRST_S, last_s: int = FINE_LAST_S,
                        gate_km: float = EVENT_GATE_KM) -> DataFrame:
+    """:func:`refine_passes` below ``gate_km``, for candidates with one coarse time per pair.
+
+    Output: id_A, id_B, tca_jd, miss_distance_km, relative_velocity_km_s.
+    """
+    return (refine_passes(candidates, states, step_s, first_s, last_s)
+            .where(F.col("miss_distance_km") < F.lit(float(gate_km))).drop("approx_tca_ts"))
+
+
+def refine_passes(candidates: DataFrame, states: DataFrame, step_s: int = 60,
+                  first_s: int = FINE_FIRST_S, last_s: int = FINE_LAST_S) -> DataFrame:
     """Closest one-second approach per candidate, interpolated from screening states.
 
     ``candidates``: id_A, id_B, approx_tca_ts. ``states``: norad_id, epoch_ts and
     the six kinematic columns. A fine time is skipped when either object lacks
     a needed state or a needed value is null or NaN; a candidate with no fine
-    time left, or whose miss is not below ``gate_km``, gives no row.
-    Output: id_A, id_B, tca_jd, miss_distance_km, relative_velocity_km_s.
+    time left has null results or no row.
+    Output: the candidate, tca_jd, miss_distance_km, relative_velocity_km_s.
     """
     slots = _coarse_slots(step_s, first_s, last_s)
     n_slots = len(slots)
@@ -106,10 +116,9 @@ def refine_from_states(candidates: DataFrame, states: DataFrame, step_s: int = 6
     best = samples.groupBy(*pair).agg(
         F.min(F.when(F.col("ok"), F.struct("d", "k", "rv"))).alias("m"))
     tca_s = F.unix_seconds("approx_tca_ts") + F.col("m.k")
-    return (best.where(F.col("m.d") < F.lit(float(gate_km)))
-            .select("id_A", "id_B", jd_from_unix_seconds(tca_s).alias("tca_jd"),
-                    F.col("m.d").alias("miss_distance_km"),
-                    F.col("m.rv").alias("relative_velocity_km_s")))
+    return best.select(*pair, jd_from_unix_seconds(tca_s).alias("tca_jd"),
+                       F.col("m.d").alias("miss_distance_km"),
+                       F.col("m.rv").alias("relative_velocity_km_s"))
 
 
 TRACK_ELEMENTS = ["epoch_offset_s", "mean_motion", "inclination_deg", "raan_deg",
@@ -136,7 +145,9 @@ def refine_on_tracks(candidates: DataFrame, objects: DataFrame, anchor_jd: float
     els = objects.select(key_col, *TRACK_ELEMENTS)
     side_a = els.select(F.col(key_col).alias("id_A"), *[F.col(c).alias(f"a_{c}") for c in TRACK_ELEMENTS])
     side_b = els.select(F.col(key_col).alias("id_B"), *[F.col(c).alias(f"b_{c}") for c in TRACK_ELEMENTS])
-    with_els = candidates.select("id_A", "id_B", "step").join(side_a, "id_A").join(side_b, "id_B")
+    # Dealt out by pair, so that an object with many partners doesn't keep them on one task.
+    with_els = (candidates.select("id_A", "id_B", "step").join(side_a, "id_A").join(side_b, "id_B")
+                .repartition("id_A", "id_B", "step"))
     t = (F.col("step") * F.lit(int(step_s)) + F.col("k")).cast("double")
     fine = with_els.select("*", F.explode(F.sequence(F.lit(first_s), F.lit(last_s))).alias("k"))
     a, b = track_at(t, "a_"), track_at(t, "b_")

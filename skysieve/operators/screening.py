@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysieve.functions.time import jd_from_unix_seconds
 from skysieve.operators.proximity import (SCREEN_RADIUS_KM, close_pairs, closest_per_pair,
                                           pairs_with)
+from skysieve.operators.refine import refine_passes
 from skysieve.operators.states import failed_tracks, usable_states
 
 CANDIDATE_COLUMNS = ["id_A", "id_B", "approx_tca_ts", "approx_tca_jd", "coarse_distance_km"]
@@ -28,6 +29,30 @@ def candidates_from_states(states: DataFrame, radius_km: float = SCREEN_RADIUS_K
         F.col("distance_km").alias("coarse_distance_km"))
 
 
+def close_passes(states: DataFrame, step_s: int = 60, radius_km: float = SCREEN_RADIUS_KM) -> DataFrame:
+    """Every separate pass of each close pair, refined to one second.
+
+    A pass is a run of coarse times, each ``step_s`` after the one before, at which
+    both objects have a sample and are closer than ``radius_km``. Objects with any
+    failed sample are left out. Refined values are null where no fine time has
+    the states it needs.
+    """
+    good = usable_states(states, failed_tracks(states))
+    pair = ["id_A", "id_B"]
+    in_pair = Window.partitionBy(*pair).orderBy("epoch_ts")
+    run = F.unix_seconds("epoch_ts") - F.row_number().over(in_pair) * F.lit(int(step_s))  # equal within a pass
+    passes = (close_pairs(good, radius_km, "norad_id", "epoch_ts").withColumn("run", run)
+              .groupBy(*pair, "run").agg(
+                  F.min("epoch_ts").alias("start_ts"), F.max("epoch_ts").alias("end_ts"),
+                  F.min(F.struct("distance_km", "epoch_ts")).alias("closest"))
+              .select(*pair, "start_ts", "end_ts", F.col("closest.epoch_ts").alias("closest_ts"),
+                      F.col("closest.distance_km").alias("coarse_distance_km")))
+    refined = refine_passes(passes.withColumnRenamed("closest_ts", "approx_tca_ts"), states, step_s)
+    return passes.join(refined.withColumnRenamed("approx_tca_ts", "closest_ts"), [*pair, "closest_ts"], "left").select(
+        *pair, "start_ts", "end_ts", "closest_ts", "coarse_distance_km", "tca_jd", "miss_distance_km",
+        "relative_velocity_km_s")
+
+
 def watched_object_passes(states: DataFrame, watched_id: int,
                           radius_km: float = SCREEN_RADIUS_KM) -> DataFrame:
     """Candidates that involve one watched object, as (other_id, time, distance).

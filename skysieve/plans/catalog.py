@@ -9,6 +9,7 @@ from skysieve.operators import catalog as cat
 from skysieve.operators import elements as el
 from skysieve.session import new_run_dir
 from skysieve.sources import tables
+from skysieve.sources.text_files import scan_lines
 from skysieve.sources.csv import read_csv_table, write_csv_table
 from skysieve.schemas import CATALOG
 
@@ -35,6 +36,16 @@ def write_catalog(lines: DataFrame, out: str) -> DataFrame:
     return cat.accepted_records(written.where("accepted"))
 
 
+def ingest_text_files(spark: SparkSession, paths: str | list[str], output_dir: str | None = None,
+                      folder_column: str | None = None) -> DataFrame:
+    """Checksum-mode ingest of element catalogs from plain text files.
+
+    :func:`skysieve.sources.text_files.scan_lines` explains ``folder_column``.
+    """
+    out = output_dir or new_run_dir(spark, "ingest_text_files")
+    return write_catalog(scan_lines(spark, paths, folder_column), out)
+
+
 def ingest_catalog_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prefix-mode ingest, validating records by line tags only."""
     return cat.prefix_records(tables.read_tle_lines(spark, tables_dir))

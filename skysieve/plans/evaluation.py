@@ -117,7 +117,11 @@ def dedup_encounter_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     Grouping combines map-side, so a report repeated many times costs one
     partial row per partition.
     """
-    history = tables.read_encounter_history(spark, tables_dir)
+    return single_reports(tables.read_encounter_history(spark, tables_dir))
+
+
+def single_reports(history: DataFrame) -> DataFrame:
+    """Collapse reports that are equal but for their event_id, and count them."""
     same = [c for c in history.columns if c != "event_id"]
     return (history.groupBy(*same)
             .agg(F.min("event_id").alias("event_id"), F.count(F.lit(1)).alias("n_reports"))

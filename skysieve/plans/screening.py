@@ -10,7 +10,7 @@ from skysieve.operators import states as st
 from skysieve.operators.features import add_features
 from skysieve.operators.proximity import SCREEN_RADIUS_KM
 from skysieve.operators.refine import EVENT_GATE_KM, FINE_FIRST_S, FINE_LAST_S, refine_from_states
-from skysieve.operators.screening import (candidates_from_states, involved_objects as _involved,
+from skysieve.operators.screening import (candidates_from_states, close_passes, involved_objects as _involved,
                                           watched_object_passes)
 from skysieve.plans.catalog import LATEST_ELEMENTS_SQL, current_catalog
 from skysieve.schemas import EVENT_COLUMNS, EVENTS
@@ -114,6 +114,14 @@ def refine_encounters(spark: SparkSession, tables_dir: str, step_s: int = 60,
     return refine_from_states(candidates, states, step_s, first_s, last_s, gate_km)
 
 
+def close_passes_from_ephemeris(spark: SparkSession, tables_dir: str, step_s: int = 60,
+                                radius_km: float = SCREEN_RADIUS_KM) -> DataFrame:
+    """Every separate pass of each close pair, where the dataset job keeps one per pair."""
+    run = new_run_dir(spark, "close_passes")
+    states = stages.saved(spark, f"{run}/screen", [], lambda: screening_states(spark, tables_dir, step_s))
+    return close_passes(states, step_s, radius_km)
+
+
 def ephemeris_dataset(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                       step_s: int = 60, radius_km: float = SCREEN_RADIUS_KM,
                       gate_km: float = EVENT_GATE_KM) -> dict[str, DataFrame]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skysieve import fs, stages
 from skysieve.operators import evaluation as ev
 from skysieve.operators import model as mdl
+from skysieve.plans.evaluation import single_reports
 from skysieve.plans.tracks import build_events_from_elements
 from skysieve.schemas import LABEL_COLUMN
 from skysieve.session import new_run_dir, run_stamp, work_dir
@@ -286,6 +287,30 @@ def built_split(spark: SparkSession, run: str, seed: int = mdl.DEFAULT_SEED) ->
     return split_events(spark, mdl.training_events(events), run, [], seed)
 
 
+#: 2026-02-15 00:00 UTC.
+BACKTEST_CUTOFF_JD = 2461086.5
+
+
+def backtest_alert_load(spark: SparkSession, tables_dir: str,
+                        cutoff_jd: float = BACKTEST_CUTOFF_JD) -> DataFrame:
+    """What operators would have got: per day after the cutoff, alerts and the real risks among them.
+
+    The model learns only from reports before ``cutoff_jd``; repeated reports count once.
+    """
+    run = new_run_dir(spark, "backtest")
+    reports = single_reports(tables.read_screening_history(spark, tables_dir)).where(~F.isnan("tca_jd"))
+    fit = stages.saved(spark, f"{run}/reports", [], lambda: mdl.training_events(reports).join(
+        reports.select("event_id", "tca_jd"), "event_id"))
+    earlier = fit.where(F.col("tca_jd") < cutoff_jd).drop("tca_jd")
+    mdl.check_class_guard(mdl.collect_class_counts(earlier))
+    model = fit_boosted_trees(spark, earlier.withColumn("is_test", F.lit(False)), None).model
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("tca_jd") - 2440587.5).cast("int"))
+    alert, risk = F.col("prediction") == 1, F.col(LABEL_COLUMN) == 1
+    return (mdl.score(model, fit.where(F.col("tca_jd") >= cutoff_jd)).groupBy(day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_events"), F.count_if(risk).alias("n_high_risk"),
+                 F.count_if(alert).alias("n_alerts"), F.count_if(alert & risk).alias("n_caught")))
+
+
 # Check SQL (DuckDB dialect): the same results stated declaratively over a view named encounter_history.
 
 TRAINING_EVENTS_SQL = """

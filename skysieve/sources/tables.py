@@ -32,3 +32,7 @@ def read_ephemeris(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_encounter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "encounter_history", schemas.ENCOUNTER_HISTORY)
+
+
+def read_screening_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "screening_history", schemas.ENCOUNTER_HISTORY)

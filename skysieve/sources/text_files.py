@@ -12,17 +12,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def scan_lines(spark: SparkSession, paths: str | list[str], folder_column: str | None = None) -> DataFrame:
     """Read text files into ``(line_id, source_file, line_no, value, landed_ts)``.
 
     Blank lines are kept, because framing of element records is positional.
     ``landed_ts`` is the file's modification time and ``line_id`` is unique
     across the scan. Line endings are removed by the text reader; stray
-    carriage returns inside a line are left for stripping.
+    carriage returns inside a line are left for stripping. ``source_file`` is
+    the file's path or, with ``folder_column``, the value of the folder
+    ``<folder_column>=<value>`` that holds the file alone. A missing path is an error.
     """
-    raw = (spark.read.text(paths)
+    reader, name = spark.read, F.col("_metadata.file_path")
+    if folder_column:
+        reader, name = reader.schema(f"value string, `{folder_column}` string"), F.col(folder_column)
+    raw = (reader.text(paths)
            .select("value",
-                   F.col("_metadata.file_path").alias("source_file"),
+                   name.alias("source_file"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.col("_metadata.file_modification_time").alias("landed_ts"),
                    F.monotonically_increasing_id().alias("scan_pos")))
