@@ -176,6 +176,26 @@ def _together(rows: DataFrame, compare: Callable[[pa.Table], np.ndarray]) -> Dat
     return dealt.mapInArrow(run, "doc_id bigint, first bigint")
 
 
+def _probably_in(ids: DataFrame, bits: int = 1 << 25) -> Column:
+    """A filter on doc_id that passes all of ``ids`` and few others.
+
+    It is a bitmap of fixed size, so many ids make it pass more rows, never fewer.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    words = (ids.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas())
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[words["word"]] = words["bits"]
+    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def run(found: pd.Series) -> pd.Series:
+        at = found.to_numpy()
+        return pd.Series((shared.value[at // 64] >> (at % 64)) & 1 == 1)
+
+    return run(F.coalesce(bit, F.lit(0)))
+
+
 def _buckets(pairs: DataFrame) -> DataFrame:
     """Rows of (bucket, members, doc_id) from (bucket, doc_id), for buckets with company.
 
@@ -220,7 +240,9 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     # What stands together in any bucket is one candidate group; its full sets decide.
     grouped = kept(_buckets(likely.groupBy("doc_id", "first").agg(F.lit(1)).select(
         F.col("first").alias("bucket"), "doc_id")), "candidates")
-    texts = docs.join(grouped.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    members = grouped.select("doc_id").distinct()
+    texts = (docs.filter(_probably_in(members)).join(members, "doc_id", "left_semi")
+             .dropDuplicates(["doc_id"]))
     sets = texts.select("doc_id", _shingles(F.col("text"), n_words).alias("shingles"))
 
     def verify(group: pa.Table) -> np.ndarray:
