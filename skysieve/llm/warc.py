@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysieve.llm.tables import kept
 from skysieve.session import new_run_dir, shuffle_partitions
 
 _CRLF = "\r\n"
@@ -65,8 +66,12 @@ def write_archives(pages: DataFrame, path: str, captured: str, least_bytes: int
     html = F.coalesce("html", F.lit(""))
     read = pages.filter("page_id is not null").select(
         "page_id", "url", html.alias("html"), payload_digest(html).alias("digest"), F.octet_length(html).alias("bytes"))
-    first = read.filter(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
-    again = F.col("first") < F.col("page_id")
+    # Only what repeats is joined back, so that the pages themselves mostly stay where they are.
+    marks = kept(read.select("page_id", "digest", "bytes").filter(F.col("bytes") >= least_bytes), "payloads")
+    first = marks.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
+    revisits = kept(marks.join(first.filter("first < last"), "digest").filter("page_id > first")
+                    .select("page_id", "digest", "first").distinct(), "revisits")
+    again = F.col("first").isNotNull()
     http = _headed("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"),
                                       "Content-Length": F.col("bytes").cast("string")})
     block = F.concat(http, F.when(again, "").otherwise(F.col("html")))
@@ -81,7 +86,7 @@ def write_archives(pages: DataFrame, path: str, captured: str, least_bytes: int
         "URL-Key": url_key(F.col("url")),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length("block").cast("string")})
-    (read.join(first, "digest", "left").withColumn("block", block)
+    (read.join(revisits, ["page_id", "digest"], "left").withColumn("block", block)
      .sortWithinPartitions(url_key(F.col("url")), "page_id")
      .select(F.concat(header, "block").alias("value"))
      .write.option("lineSep", _END).text(path))
