@@ -47,7 +47,7 @@ def test_empty_export_replaces_an_older_one(spark, sf001, tmp_path):
 
 
 def test_large_file_is_selected_whole_and_all_repeats_are_reported(spark, tmp_path):
-    # Made-up records, more than any earlier object limit, with a few repeated ids.
+    # Made-up records of one large file, with a few repeated ids.
     records = spark.range(7000).selectExpr("'f' AS source_file", "id AS record_no", "id % 6980 AS norad_id", "'x' AS name",
                                            "15.0D AS mean_motion", "'' AS line1", "'' AS line2")
     selected = select_leo_from_file(records, "f")
