@@ -6,9 +6,11 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from skysieve.operators import elements as el
 from skysieve.operators import model as mdl
-from skysieve.plans import alerting, catalog, screening, training
+from skysieve.plans import alerting, catalog, screening, tracks, training
 from skysieve.sources import tables
 
 
@@ -87,3 +89,18 @@ def test_from_scratch(spark, sf001, few_rounds, tmp_path):
     events = {(r.id_A, r.id_B): r for r in spark.read.parquet(str(tmp_path / "run/alerting/events")).collect()}
     assert all(r.miss_distance_km == events[r.id_A, r.id_B].miss_distance_km and r.probability > 0.5 for r in alerts)
     assert spark.read.parquet(str(tmp_path / "run/test_report")).count() == 5
+
+
+def test_text_file_to_trained_model(spark, sf001, few_rounds, tmp_path):
+    run = str(tmp_path / "run")
+    lines = tables.read_tle_lines(spark, sf001).orderBy("source_file", "line_no").collect()
+    for name in sorted({r.source_file for r in lines}):
+        (tmp_path / "text").mkdir(exist_ok=True)
+        text = "".join(r.value + "\n" for r in lines if r.source_file == name)
+        (tmp_path / "text" / name.replace("/", "_")).write_bytes(text.encode())
+    records = catalog.ingest_text_files(spark, str(tmp_path / "text")).withColumn("landed_ts", F.lit(0).cast("timestamp"))
+    current = el.latest_elements(el.element_candidates(records))
+    events = tracks.build_events_from_elements(spark, sf001, output_dir=f"{run}/dataset", catalog=current)
+    fitted = training.fit_boosted_trees(spark, training.built_split(spark, run), f"{run}/model")
+    scored = mdl.score(training.load_model(spark, fitted.model_path), events)
+    assert scored.where("probability BETWEEN 0 AND 1").count() == events.count() > 0
