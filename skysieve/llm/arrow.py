@@ -1,10 +1,11 @@
-"""Arrow batches of texts in bounded parts, for Python code that runs inside tasks."""
+"""Batches of texts in bounded parts, for Python code that runs inside tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -33,3 +34,17 @@ def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             held.append(batch.slice(start, end - start))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def text_parts(texts: pd.Series, most_chars: int = 1 << 20) -> Iterator[list[str | None]]:
+    """Cut a column so that each part holds about ``most_chars`` of text, or one row."""
+    part, size = [], 0
+    for text in texts:
+        n = len(text or "")
+        if size and size + n > most_chars:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += n
+    if part:
+        yield part

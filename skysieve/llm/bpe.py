@@ -159,7 +159,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, keep: Sequence[str] =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(spec.value)
         for batch in batches:
-            for part in parts(batch, "_text", 4 << 20):
+            for part in parts(batch, "_text", 1 << 20):
                 ids = codec.encode(part.column("_text").to_pylist())
                 out = {c: part.column(c) for c in keep}
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysieve.llm.arrow import groups, parts
+from skysieve.llm.arrow import groups, text_parts
 from skysieve.llm.components import components
 from skysieve.llm.tables import WORD, documents, kept
 
@@ -127,13 +127,10 @@ def clusters(linked: np.ndarray) -> np.ndarray:
 def _sketch(text: Column, n_words: int) -> Column:
     @F.pandas_udf("n_shingles bigint, set_key binary, registers binary")
     def run(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for column in columns:
-            batch = pa.RecordBatch.from_arrays([pa.array(column, pa.string())], ["text"])
-            rows = []
-            for part in parts(batch, "text"):
-                for s in shingle_sets(part.column(0).to_pylist(), n_words):
-                    rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(),
-                                 registers(s).tobytes() if len(s) else None))
+        for texts in columns:
+            rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(),
+                     registers(s).tobytes() if len(s) else None)
+                    for part in text_parts(texts) for s in shingle_sets(part, n_words)]
             yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "registers"])
     return run(text)
 
@@ -141,10 +138,8 @@ def _sketch(text: Column, n_words: int) -> Column:
 def _shingles(text: Column, n_words: int) -> Column:
     @F.pandas_udf("binary")
     def run(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for column in columns:
-            batch = pa.RecordBatch.from_arrays([pa.array(column, pa.string())], ["text"])
-            yield pd.Series([s.tobytes() for part in parts(batch, "text")
-                             for s in shingle_sets(part.column(0).to_pylist(), n_words)])
+        for texts in columns:
+            yield pd.Series([s.tobytes() for part in text_parts(texts) for s in shingle_sets(part, n_words)])
     return run(text)
 
 
@@ -181,7 +176,7 @@ def _probably_in(ids: DataFrame, bits: int = 1 << 25) -> Column:
 
     It is a bitmap of fixed size, so many ids make it pass more rows, never fewer.
     """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(bits))
     words = (ids.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas())
     bitmap = np.zeros(bits // 64, np.int64)
@@ -260,8 +255,10 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without those that a document with a smaller id nearly repeats."""
-    gone = near_duplicates(docs, n_words, percent).filter("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = kept(near_duplicates(docs, n_words, percent).filter("not kept").select("doc_id").distinct(), "repeats")
+    suspect = _probably_in(gone)  # only these rows have to move for the join
+    return docs.filter(~suspect).unionByName(
+        docs.filter(suspect).join(gone, "doc_id", "left_anti").select(*docs.columns))
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,11 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysieve.llm.arrow import parts
+from skysieve.llm.arrow import text_parts
 from skysieve.llm.tables import WORD, documents
 
 _WORD = re.compile(WORD)
@@ -137,39 +136,35 @@ def repetition(text: Column, least_repeat: int = 10) -> Column:
     """
     @F.pandas_udf(", ".join(f"{m} bigint" for m in MEASURES))
     def run(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for column in columns:
-            batch = pa.RecordBatch.from_arrays([pa.array(column, pa.string())], ["text"])
-            yield pd.concat([measure(part.column(0).to_pylist(), least_repeat)
-                             for part in parts(batch, "text")], ignore_index=True)
+        for texts in columns:
+            measured = [measure(part, least_repeat) for part in text_parts(texts)]
+            yield pd.concat(measured or [measure([], least_repeat)], ignore_index=True)
     return run(text)
 
 
 def judged(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5,
            most_covered: float = 0.3, most_longest: int = 50) -> DataFrame:
-    """Add a struct ``rules`` with the measures, ``base_failed`` and ``kept``.
+    """Each row of ``docs`` as a struct ``row``, with a struct ``rules``: measures, base_failed, kept.
 
     A text fails the base rules with fewer than ``least_words`` words, or with
     more than ``most_repeated`` of them in repeated three-word windows. It is kept
     if it passes them, repeated substrings cover at most ``most_covered`` of its
-    words, and none is longer than ``most_longest`` words. A column named
-    ``rules`` is replaced; repeated rows are judged alike.
+    words, and none is longer than ``most_longest`` words. Repeated rows are judged alike.
     """
-    m = F.col("_measures")
+    m = F.col("measures")
     failed = ((m["n_words"] < least_words)
               | (m["n_repeat_words"] > F.lit(most_repeated) * m["n_words"]))
     kept = (~failed & (m["covered_words"] <= F.lit(most_covered) * m["n_words"])
             & (m["longest_repeat"] <= most_longest))
-    return (docs.withColumn("_measures", repetition(F.col("text")))
-            .withColumn("rules", F.struct("_measures.*", failed.alias("base_failed"), kept.alias("kept")))
-            .drop("_measures"))
+    return (docs.select(F.struct(*docs.columns).alias("row"), repetition(F.col("text")).alias("measures"))
+            .select("row", F.struct("measures.*", failed.alias("base_failed"), kept.alias("kept")).alias("rules")))
 
 
 def drop_repetitive(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep."""
-    judged_rows = judged(docs.select(F.struct(*docs.columns).alias("row"), "text"))
-    return judged_rows.filter("rules.kept").select("row.*")
+    return judged(docs).filter("rules.kept").select("row.*")
 
 
 def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's measures and verdict."""
-    return judged(documents(spark, tables_dir).select("doc_id", "text")).select("doc_id", "rules.*")
+    return judged(documents(spark, tables_dir).select("doc_id", "text")).select("row.doc_id", "rules.*")
