@@ -9,6 +9,8 @@ by arithmetic and a stopped training run goes on where it was.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -44,37 +46,49 @@ def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
 
 def write_training_order(docs: DataFrame, path: str, length: int = 1024, key: int = 1,
                          per_shard: int = 16_384) -> int:
-    """Cut texts into sequences and write them by slot; returns their number.
+    """Pack texts into sequences and write them by slot; returns their number.
 
-    ``docs`` must be read straight from files: its ``text`` is numbered by the
-    files' splits, which saves moving the texts to count them. Each text ends with
-    :data:`END_OF_TEXT` and its last sequence is filled up with :data:`PADDING`.
-    Null and empty texts have no sequence; repeated rows have their own. Folder
+    ``docs`` must be read straight from files: sequences are numbered by the files'
+    splits, which saves moving the texts to count them. Each text ends with
+    :data:`END_OF_TEXT` and the next one follows at once; only the last sequence of
+    a split is filled up with :data:`PADDING`. Null and empty texts are left out, and
+    repeated rows are packed each. Folder
     ``shard=K`` gets slots K * per_shard onwards in one file, each in ``length``
     bytes and a line feed.
     """
     split = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_block_start")
     texts = docs.select(split.alias("split"), "text").filter("text != ''")
-    counts = (texts.groupBy("split").agg(F.sum(F.floor(F.octet_length("text") / length) + 1).alias("n"))
+    counts = (texts.groupBy("split").agg(F.ceil(F.sum(F.octet_length("text") + 1) / length).alias("n"))
               .orderBy("split").collect())  # one row per file split
     ends = np.cumsum([row["n"] for row in counts], dtype=np.int64)
     total = int(ends[-1]) if counts else 0
     starts = {row["split"]: int(end - row["n"]) for row, end in zip(counts, ends, strict=True)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        following = dict(starts)
+        following, current, rest = dict(starts), None, b""
+
+        def sequences(data: bytes) -> pa.RecordBatch:
+            n = len(data) // length
+            index = np.arange(following[current], following[current] + n)
+            following[current] += n
+            tokens = pa.Array.from_buffers(pa.binary(length), n, [None, pa.py_buffer(data)])
+            return pa.RecordBatch.from_pydict({"slot": permuted(index, total, key), "tokens": tokens.cast(pa.binary())})
+
         for batch in batches:
             for at in range(0, len(batch), 500):
-                made, index = [], []
-                for name, text in zip(*batch.slice(at, 500).to_pydict().values(), strict=True):
-                    data = text.encode() + bytes([END_OF_TEXT])
-                    n = -(-len(data) // length)
-                    made.append(data.ljust(n * length, bytes([PADDING])))
-                    index.append(np.arange(following[name], following[name] + n))
-                    following[name] += n
-                slots = permuted(np.concatenate(index), total, key)
-                tokens = pa.Array.from_buffers(pa.binary(length), len(slots), [None, pa.py_buffer(b"".join(made))])
-                yield pa.RecordBatch.from_pydict({"slot": slots, "tokens": tokens.cast(pa.binary())})
+                rows = zip(*batch.slice(at, 500).to_pydict().values(), strict=True)
+                for name, of_split in groupby(rows, itemgetter(0)):
+                    if name != current:
+                        if rest:
+                            yield sequences(rest.ljust(length, bytes([PADDING])))
+                        current, rest = name, b""
+                    data = rest + b"".join(text.encode() + bytes([END_OF_TEXT]) for _, text in of_split)
+                    whole = len(data) // length * length
+                    if whole:
+                        yield sequences(data[:whole])
+                    rest = data[whole:]
+        if rest:
+            yield sequences(rest.ljust(length, bytes([PADDING])))
 
     placed = texts.mapInArrow(run, "slot bigint, tokens binary")
     (placed.withColumn("shard", F.floor(F.col("slot") / per_shard))

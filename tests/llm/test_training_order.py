@@ -20,13 +20,15 @@ def test_permutation(n):
 
 
 def test_round_trip(spark, odd, tmp_path):
-    docs = spark.read.parquet(f"{odd}/documents.parquet").withColumnRenamed("lang", "shard")
+    source = spark.read.parquet(f"{odd}/documents.parquet").withColumnRenamed("lang", "shard")
+    source.repartition(5).write.parquet(str(tmp_path / "in"))
+    docs = spark.read.parquet(str(tmp_path / "in"))
     sizes = {"length": 64, "per_shard": 5000}
     total = write_training_order(docs, str(tmp_path / "a"), key=9, **sizes)
     rows = sorted(read_training_order(spark, str(tmp_path / "a"), **sizes).collect())
     assert [r.slot for r in rows] == list(range(total)) and {len(r.tokens) for r in rows} == {64}
     place = permuted(np.arange(total), total, 9)
-    texts = b"".join(bytes(rows[i].tokens).rstrip(b"\xff") for i in place).split(b"\xfe")[:-1]
+    texts = b"".join(bytes(rows[i].tokens) for i in place).replace(b"\xff", b"").split(b"\xfe")[:-1]
     assert sorted(texts) == sorted(r.text.encode() for r in docs.collect() if r.text)
     late = read_training_order(spark, str(tmp_path / "a"), first_slot=7777, **sizes).collect()
     assert sorted(late) == rows[7777:]
