@@ -1,4 +1,4 @@
-"""Write fixed-length token sequences in a shuffled training order.
+"""Write token ids as fixed-length sequences in a shuffled training order.
 
 A keyed permutation gives every sequence its slot in the order without any
 global sort of random numbers, and the same key gives the same order again.
@@ -9,20 +9,19 @@ by arithmetic and a stopped training run goes on where it was.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from skysieve.llm.tables import documents
+from skysieve.llm.bpe import encode_documents, read_tokenizer
+from skysieve.llm.tables import documents, kept
 from skysieve.session import new_run_dir, shuffle_partitions
 
-#: Tokens are the text's UTF-8 bytes. These two never occur in UTF-8.
-END_OF_TEXT, PADDING = 254, 255
-
 
 def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
     """The slots of ``index`` in a keyed permutation of 0 to n - 1.
@@ -44,53 +43,69 @@ def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def write_training_order(docs: DataFrame, path: str, length: int = 1024, key: int = 1,
-                         per_shard: int = 16_384) -> int:
-    """Pack texts into sequences and write them by slot; returns their number.
+def with_ends(ids: pa.ListArray, end_of_text: int, width: int) -> np.ndarray:
+    """All ids in one row as unsigned integers of ``width`` bytes, ``end_of_text`` after each list."""
+    ends = np.cumsum(pc.list_value_length(ids).to_numpy(), dtype=np.int64)
+    joined = np.insert(ids.flatten().to_numpy(), ends, end_of_text)
+    if len(joined) and not 0 <= joined.min() <= joined.max() < 256**width - 1:
+        raise ValueError(f"token ids from {joined.min()} to {joined.max()} do not fit into {width} bytes")
+    return joined.astype(f"<u{width}")
+
+
+def write_training_order(docs: DataFrame, path: str, end_of_text: int, length: int = 1024, key: int = 1,
+                         per_shard: int = 16_384, width: int = 2) -> int:
+    """Pack the token ids in column ``ids`` into sequences and write them by slot; returns their number.
 
     ``docs`` must be read straight from files: sequences are numbered by the files'
-    splits, which saves moving the texts to count them. Each text ends with
-    :data:`END_OF_TEXT` and the next one follows at once; only the last sequence of
-    a split is filled up with :data:`PADDING`. Null and empty texts are left out, and
-    repeated rows are packed each. Folder
-    ``shard=K`` gets slots K * per_shard onwards in one file, each in ``length``
-    bytes and a line feed.
+    splits, which saves moving the ids to count them. Each document ends with the id
+    ``end_of_text`` and the next one follows at once; only the last sequence of
+    a split is filled up, with the largest number of ``width`` bytes, which is never an id.
+    Null and empty lists are left out, and repeated rows are packed each. Folder
+    ``shard=K`` gets slots K * per_shard onwards in one file, each as ``length``
+    little-endian unsigned integers of ``width`` bytes and a line feed.
     """
     split = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_block_start")
-    texts = docs.select(split.alias("split"), "text").filter("text != ''")
-    counts = (texts.groupBy("split").agg(F.ceil(F.sum(F.octet_length("text") + 1) / length).alias("n"))
+    coded = docs.select(split.alias("split"), "ids").filter(F.size("ids") > 0)
+    counts = (coded.groupBy("split").agg(F.ceil(F.sum(F.size("ids") + 1) / length).alias("n"))
               .orderBy("split").collect())  # one row per file split
     ends = np.cumsum([row["n"] for row in counts], dtype=np.int64)
     total = int(ends[-1]) if counts else 0
     starts = {row["split"]: int(end - row["n"]) for row, end in zip(counts, ends, strict=True)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        following, current, rest = dict(starts), None, b""
+        none = np.array([], f"<u{width}")
+        following, current, rest = dict(starts), None, none
 
-        def sequences(data: bytes) -> pa.RecordBatch:
+        def sequences(data: np.ndarray) -> pa.RecordBatch:
             n = len(data) // length
             index = np.arange(following[current], following[current] + n)
             following[current] += n
-            tokens = pa.Array.from_buffers(pa.binary(length), n, [None, pa.py_buffer(data)])
+            tokens = pa.Array.from_buffers(pa.binary(length * width), n, [None, pa.py_buffer(data)])
             return pa.RecordBatch.from_pydict({"slot": permuted(index, total, key), "tokens": tokens.cast(pa.binary())})
 
+        def filled() -> np.ndarray:
+            return np.pad(rest, (0, length - len(rest)), constant_values=256**width - 1)
+
         for batch in batches:
             for at in range(0, len(batch), 500):
-                rows = zip(*batch.slice(at, 500).to_pydict().values(), strict=True)
-                for name, of_split in groupby(rows, itemgetter(0)):
-                    if name != current:
-                        if rest:
-                            yield sequences(rest.ljust(length, bytes([PADDING])))
-                        current, rest = name, b""
-                    data = rest + b"".join(text.encode() + bytes([END_OF_TEXT]) for _, text in of_split)
+                rows = batch.slice(at, 500)
+                names = rows.column("split").to_numpy(zero_copy_only=False)
+                borders = np.flatnonzero(names[1:] != names[:-1]) + 1
+                for start, end in pairwise([0, *borders.tolist(), len(names)]):
+                    if names[start] != current:
+                        if len(rest):
+                            yield sequences(filled())
+                        current, rest = names[start], none
+                    data = np.concatenate([rest, with_ends(
+                        rows.column("ids").slice(start, end - start), end_of_text, width)])
                     whole = len(data) // length * length
                     if whole:
                         yield sequences(data[:whole])
                     rest = data[whole:]
-        if rest:
-            yield sequences(rest.ljust(length, bytes([PADDING])))
+        if len(rest):
+            yield sequences(filled())
 
-    placed = texts.mapInArrow(run, "slot bigint, tokens binary")
+    placed = coded.mapInArrow(run, "slot bigint, tokens binary")
     (placed.withColumn("shard", F.floor(F.col("slot") / per_shard))
      .repartitionByRange(shuffle_partitions(docs.sparkSession), "shard").sortWithinPartitions("shard", "slot")
      .select("shard", F.col("tokens").cast("string").alias("value"))
@@ -99,13 +114,13 @@ def write_training_order(docs: DataFrame, path: str, length: int = 1024, key: in
 
 
 def read_training_order(spark: SparkSession, path: str, first_slot: int = 0, length: int = 1024,
-                        per_shard: int = 16_384) -> DataFrame:
-    """The sequences from ``first_slot`` on: slot, shard, offset in its file, and tokens.
+                        per_shard: int = 16_384, width: int = 2) -> DataFrame:
+    """The sequences from ``first_slot`` on: slot, shard, offset in its file, and tokens as they are stored.
 
     Shards before it are not opened. The other arguments are those of the writer.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stride = length + 1
+        stride = length * width + 1
         for batch in batches:
             for shard, data in zip(*batch.to_pydict().values(), strict=True):
                 if len(data) % stride:
@@ -115,7 +130,7 @@ def read_training_order(spark: SparkSession, path: str, first_slot: int = 0, len
                     offsets = np.arange(at, min(at + 1000, len(data) // stride)) * stride
                     yield pa.RecordBatch.from_pydict({
                         "slot": shard * per_shard + offsets // stride, "shard": np.full(len(offsets), shard),
-                        "offset": offsets, "tokens": [data[i:i + length] for i in offsets]})
+                        "offset": offsets, "tokens": [data[i:i + stride - 1] for i in offsets]})
 
     files = spark.read.format("binaryFile").load(path)
     if "shard" not in files.columns:  # no sequences, so no folders
@@ -125,7 +140,8 @@ def read_training_order(spark: SparkSession, path: str, first_slot: int = 0, len
 
 
 def training_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Materialise all documents in training order; where each slot lies, and its tokens' checksum."""
-    path = new_run_dir(spark, "training-order")
-    write_training_order(documents(spark, tables_dir), path)
+    """Write all documents' token ids in training order; where each slot lies, and its tokens' checksum."""
+    path, tokenizer = new_run_dir(spark, "training-order"), read_tokenizer()
+    ids = kept(encode_documents(documents(spark, tables_dir), tokenizer, keep=()), "training-ids")
+    write_training_order(ids, path, Tokenizer.from_str(tokenizer).token_to_id("<|endoftext|>"))
     return read_training_order(spark, path).select("slot", "shard", "offset", F.crc32("tokens").alias("crc32"))

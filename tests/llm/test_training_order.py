@@ -1,10 +1,12 @@
-"""The order is a permutation, and all texts come back from its shards."""
+"""The order is a permutation, and all documents' token ids come back from its shards."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from skysieve.llm.bpe import encode_documents, read_tokenizer
 from skysieve.llm.training_order import permuted, read_training_order, write_training_order
 
 
@@ -19,26 +21,38 @@ def test_permutation(n):
         assert abs(np.corrcoef(np.arange(n), slots)[0, 1]) < 0.15
 
 
-def test_round_trip(spark, odd, tmp_path):
+END = 49_407
+
+
+@pytest.mark.parametrize("width", [2, 4])
+def test_round_trip(spark, odd, tmp_path, width):
     source = spark.read.parquet(f"{odd}/documents.parquet").withColumnRenamed("lang", "shard")
-    source.repartition(5).write.parquet(str(tmp_path / "in"))
+    encode_documents(source, read_tokenizer(), keep=("shard",)).repartition(5).write.parquet(str(tmp_path / "in"))
     docs = spark.read.parquet(str(tmp_path / "in"))
-    sizes = {"length": 64, "per_shard": 5000}
-    total = write_training_order(docs, str(tmp_path / "a"), key=9, **sizes)
+    sizes = {"length": 64, "per_shard": 500, "width": width}
+    total = write_training_order(docs, str(tmp_path / "a"), END, key=9, **sizes)
     rows = sorted(read_training_order(spark, str(tmp_path / "a"), **sizes).collect())
-    assert [r.slot for r in rows] == list(range(total)) and {len(r.tokens) for r in rows} == {64}
+    assert [r.slot for r in rows] == list(range(total)) and {len(r.tokens) for r in rows} == {64 * width}
     place = permuted(np.arange(total), total, 9)
-    texts = b"".join(bytes(rows[i].tokens) for i in place).replace(b"\xff", b"").split(b"\xfe")[:-1]
-    assert sorted(texts) == sorted(r.text.encode() for r in docs.collect() if r.text)
-    late = read_training_order(spark, str(tmp_path / "a"), first_slot=7777, **sizes).collect()
-    assert sorted(late) == rows[7777:]
-    for r in rows[::5003]:
+    ids = np.frombuffer(b"".join(bytes(rows[i].tokens) for i in place), f"<u{width}")
+    ids = ids[ids != 256**width - 1]
+    found = [part[:-1].tolist() for part in np.split(ids, np.flatnonzero(ids == END) + 1)[:-1]]
+    assert sorted(found) == sorted(r.ids for r in docs.collect() if r.ids)
+    late = read_training_order(spark, str(tmp_path / "a"), first_slot=777, **sizes).collect()
+    assert total > 1000 and sorted(late) == rows[777:]
+    for r in rows[::503]:
         with next((tmp_path / "a" / f"shard={r.shard}").glob("part-*")).open("rb") as file:
             file.seek(r.offset)
-            assert file.read(64) == r.tokens
+            assert file.read(64 * width) == r.tokens
+
+
+def test_too_narrow(spark, tmp_path):
+    spark.range(1).select(F.array(F.lit(65_535)).alias("ids")).write.parquet(str(tmp_path / "in"))
+    with pytest.raises(Exception, match="do not fit into 2 bytes"):
+        write_training_order(spark.read.parquet(str(tmp_path / "in")), str(tmp_path / "out"), END)
 
 
-def test_no_text(spark, tmp_path):
-    spark.createDataFrame([(None,), ("",)], "text string").write.parquet(str(tmp_path / "in"))
-    assert write_training_order(spark.read.parquet(str(tmp_path / "in")), str(tmp_path / "out")) == 0
+def test_no_ids(spark, tmp_path):
+    spark.createDataFrame([(None,), ([],)], "ids array<int>").write.parquet(str(tmp_path / "in"))
+    assert write_training_order(spark.read.parquet(str(tmp_path / "in")), str(tmp_path / "out"), END) == 0
     assert read_training_order(spark, str(tmp_path / "out")).count() == 0
