@@ -9,11 +9,12 @@ by arithmetic and a stopped training run goes on where it was.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -52,60 +53,53 @@ def with_ends(ids: pa.ListArray, end_of_text: int, width: int) -> np.ndarray:
     return joined.astype(f"<u{width}")
 
 
-def write_training_order(docs: DataFrame, path: str, end_of_text: int, length: int = 1024, key: int = 1,
-                         per_shard: int = 16_384, width: int = 2) -> int:
-    """Pack the token ids in column ``ids`` into sequences and write them by slot; returns their number.
-
-    ``docs`` must be read straight from files: sequences are numbered by the files'
-    splits, which saves moving the ids to count them. Each document ends with the id
-    ``end_of_text`` and the next one follows at once; only the last sequence of
-    a split is filled up, with the largest number of ``width`` bytes, which is never an id.
-    Null and empty lists are left out, and repeated rows are packed each. Folder
-    ``shard=K`` gets slots K * per_shard onwards in one file, each as ``length``
-    little-endian unsigned integers of ``width`` bytes and a line feed.
-    """
-    split = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_block_start")
-    coded = docs.select(split.alias("split"), "ids").filter(F.size("ids") > 0)
-    counts = (coded.groupBy("split").agg(F.ceil(F.sum(F.size("ids") + 1) / length).alias("n"))
-              .orderBy("split").collect())  # one row per file split
-    ends = np.cumsum([row["n"] for row in counts], dtype=np.int64)
-    total = int(ends[-1]) if counts else 0
-    starts = {row["split"]: int(end - row["n"]) for row, end in zip(counts, ends, strict=True)}
-
+def pack(docs: DataFrame, end_of_text: int, length: int, width: int) -> DataFrame:
+    """Sequences of each partition's ids, with the partition's number and their place in it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = np.array([], f"<u{width}")
-        following, current, rest = dict(starts), None, none
+        part, place, rest = TaskContext.get().partitionId(), 0, np.array([], f"<u{width}")
 
         def sequences(data: np.ndarray) -> pa.RecordBatch:
             n = len(data) // length
-            index = np.arange(following[current], following[current] + n)
-            following[current] += n
             tokens = pa.Array.from_buffers(pa.binary(length * width), n, [None, pa.py_buffer(data)])
-            return pa.RecordBatch.from_pydict({"slot": permuted(index, total, key), "tokens": tokens.cast(pa.binary())})
-
-        def filled() -> np.ndarray:
-            return np.pad(rest, (0, length - len(rest)), constant_values=256**width - 1)
+            return pa.RecordBatch.from_pydict({
+                "part": np.full(n, part), "place": np.arange(place, place + n), "tokens": tokens.cast(pa.binary())})
 
         for batch in batches:
             for at in range(0, len(batch), 500):
-                rows = batch.slice(at, 500)
-                names = rows.column("split").to_numpy(zero_copy_only=False)
-                borders = np.flatnonzero(names[1:] != names[:-1]) + 1
-                for start, end in pairwise([0, *borders.tolist(), len(names)]):
-                    if names[start] != current:
-                        if len(rest):
-                            yield sequences(filled())
-                        current, rest = names[start], none
-                    data = np.concatenate([rest, with_ends(
-                        rows.column("ids").slice(start, end - start), end_of_text, width)])
-                    whole = len(data) // length * length
-                    if whole:
-                        yield sequences(data[:whole])
-                    rest = data[whole:]
+                data = np.concatenate([rest, with_ends(batch.column("ids").slice(at, 500), end_of_text, width)])
+                whole = len(data) // length * length
+                if whole:
+                    yield sequences(data[:whole])
+                place, rest = place + whole // length, data[whole:]
         if len(rest):
-            yield sequences(filled())
+            yield sequences(np.pad(rest, (0, length - len(rest)), constant_values=256**width - 1))
+
+    return docs.select("ids").filter(F.size("ids") > 0).mapInArrow(run, "part bigint, place bigint, tokens binary")
+
+
+def write_training_order(docs: DataFrame, path: str, end_of_text: int, length: int = 1024, key: int = 1,
+                         per_shard: int = 16_384, width: int = 2) -> int:
+    """Pack the token ids in column ``ids`` into sequences and write them by slot; returns their number.
+
+    The packed sequences are first written with their partition's number. Counts and
+    slots come from that table, so they agree even if executors come or go meanwhile.
+    Each document ends with the id ``end_of_text`` and the next one follows at once; only
+    the last sequence of a partition is filled up, with the largest number of ``width``
+    bytes, which is never an id. Null and empty lists are left out, and repeated rows are
+    packed each. Folder ``shard=K`` gets slots K * per_shard onwards in one file, each as
+    ``length`` little-endian unsigned integers of ``width`` bytes and a line feed.
+    """
+    packed = kept(pack(docs, end_of_text, length, width), "packed-sequences")
+    counts = packed.groupBy("part").count().orderBy("part").collect()  # one row per partition
+    ends = np.cumsum([row["count"] for row in counts], dtype=np.int64)
+    total = int(ends[-1]) if counts else 0
+    starts = {row["part"]: int(end - row["count"]) for row, end in zip(counts, ends, strict=True)}
+
+    @F.pandas_udf("bigint")
+    def slot(part: pd.Series, place: pd.Series) -> pd.Series:
+        return pd.Series(permuted((part.map(starts) + place).to_numpy(np.int64), total, key))
 
-    placed = coded.mapInArrow(run, "slot bigint, tokens binary")
+    placed = packed.select(slot("part", "place").alias("slot"), "tokens")
     (placed.withColumn("shard", F.floor(F.col("slot") / per_shard))
      .repartitionByRange(shuffle_partitions(docs.sparkSession), "shard").sortWithinPartitions("shard", "slot")
      .select("shard", F.col("tokens").cast("string").alias("value"))
@@ -142,6 +136,6 @@ def read_training_order(spark: SparkSession, path: str, first_slot: int = 0, len
 def training_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids in training order; where each slot lies, and its tokens' checksum."""
     path, tokenizer = new_run_dir(spark, "training-order"), read_tokenizer()
-    ids = kept(encode_documents(documents(spark, tables_dir), tokenizer, keep=()), "training-ids")
+    ids = encode_documents(documents(spark, tables_dir), tokenizer, keep=())
     write_training_order(ids, path, Tokenizer.from_str(tokenizer).token_to_id("<|endoftext|>"))
     return read_training_order(spark, path).select("slot", "shard", "offset", F.crc32("tokens").alias("crc32"))

@@ -46,6 +46,30 @@ def test_round_trip(spark, odd, tmp_path, width):
             assert file.read(64 * width) == r.tokens
 
 
+def test_splits_change(spark, tmp_path, monkeypatch):
+    """Files are split anew for each job, and otherwise when executors came or went."""
+    spark.range(5000).select(F.array("id").cast("array<int>").alias("ids")).write.parquet(str(tmp_path / "in"))
+    docs = spark.read.parquet(str(tmp_path / "in"))
+    split_size, collect = "spark.sql.files.maxPartitionBytes", type(docs).collect
+    before = spark.conf.get(split_size)
+
+    def collect_and_split_smaller(df):
+        rows = collect(df)
+        spark.conf.set(split_size, "1k")
+        return rows
+
+    monkeypatch.setattr(type(docs), "collect", collect_and_split_smaller)
+    try:
+        total = write_training_order(docs, str(tmp_path / "out"), END, length=64)
+    finally:
+        monkeypatch.undo()
+        spark.conf.set(split_size, before)
+    rows = read_training_order(spark, str(tmp_path / "out"), length=64).collect()
+    assert sorted(r.slot for r in rows) == list(range(total))
+    ids = np.frombuffer(b"".join(bytes(r.tokens) for r in rows), "<u2")
+    assert sorted(ids[ids < END]) == list(range(5000))
+
+
 def test_too_narrow(spark, tmp_path):
     spark.range(1).select(F.array(F.lit(65_535)).alias("ids")).write.parquet(str(tmp_path / "in"))
     with pytest.raises(Exception, match="do not fit into 2 bytes"):
