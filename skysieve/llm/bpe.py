@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from skysieve.llm.arrow import parts
+from skysieve.llm.arrow import free_memory, parts
 from skysieve.llm.tables import WORD, documents
 
 _WORD = re.compile(WORD)
@@ -167,6 +167,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, keep: Sequence[str] =
                 if decoded:
                     out["decoded"] = pa.array([codec.decode(x) for x in ids], pa.string())
                 yield pa.RecordBatch.from_pydict(out)
+        free_memory()
 
     return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(run, StructType(fields))
 

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysieve.llm.arrow import groups, text_parts
+from skysieve.llm.arrow import free_memory, groups, text_parts
 from skysieve.llm.components import components
-from skysieve.llm.tables import WORD, documents, kept
+from skysieve.llm.tables import WORD, documents, kept, probably_in
 
 _WORD = re.compile(WORD)
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
@@ -132,6 +132,7 @@ def _sketch(text: Column, n_words: int) -> Column:
                      registers(s).tobytes() if len(s) else None)
                     for part in text_parts(texts) for s in shingle_sets(part, n_words)]
             yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "registers"])
+        free_memory()
     return run(text)
 
 
@@ -140,6 +141,7 @@ def _shingles(text: Column, n_words: int) -> Column:
     def run(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in columns:
             yield pd.Series([s.tobytes() for part in text_parts(texts) for s in shingle_sets(part, n_words)])
+        free_memory()
     return run(text)
 
 
@@ -167,30 +169,11 @@ def _together(rows: DataFrame, compare: Callable[[pa.Table], np.ndarray]) -> Dat
             stays = np.bincount(first, minlength=len(first))[first] > 1
             ids = group["doc_id"].to_numpy()
             yield pa.RecordBatch.from_pydict({"doc_id": ids[stays], "first": ids[first[stays]]})
+        free_memory()
 
     return dealt.mapInArrow(run, "doc_id bigint, first bigint")
 
 
-def _probably_in(ids: DataFrame, bits: int = 1 << 25) -> Column:
-    """A filter on doc_id that passes all of ``ids`` and few others.
-
-    It is a bitmap of fixed size, so many ids make it pass more rows, never fewer.
-    """
-    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(bits))
-    words = (ids.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas())
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[words["word"]] = words["bits"]
-    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.pandas_udf("boolean")
-    def run(found: pd.Series) -> pd.Series:
-        at = found.to_numpy()
-        return pd.Series((shared.value[at // 64] >> (at % 64)) & 1 == 1)
-
-    return run(F.coalesce(bit, F.lit(0)))
-
-
 def _buckets(pairs: DataFrame) -> DataFrame:
     """Rows of (bucket, members, doc_id) from (bucket, doc_id), for buckets with company.
 
@@ -209,12 +192,17 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the
     smallest doc_id reachable over links, itself included) and kept (doc_id is
     component_id). Texts without words are linked with nothing. ``docs`` needs
-    doc_id (whole numbers; a null id is on its own) and text; other columns are
-    ignored. Rows that repeat a doc_id are one document.
+    doc_id (whole numbers) and text; other columns are ignored. A row with a null id is
+    on its own: no component, and kept. Rows that share a doc_id are judged by their own texts.
     """
+    return _judged(docs, n_words, percent).drop("text_hash")
+
+
+def _judged(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """What :func:`near_duplicates` returns, with a hash of each row's text."""
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sketches = kept(docs.select("doc_id", _sketch(F.col("text"), n_words).alias("s")).select("doc_id", "s.*"),
-                    "sketches")
+    sketches = kept(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _sketch(F.col("text"), n_words)
+                                .alias("s")).select("doc_id", "text_hash", "s.*"), "sketches")
     usable = sketches.filter("n_shingles > 0 and doc_id is not null")
     classes = kept(usable.groupBy("set_key").agg(
         F.min(F.struct("doc_id", "n_shingles", "registers")).alias("c")).select("set_key", "c.*"), "classes")
@@ -236,7 +224,7 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     grouped = kept(_buckets(likely.groupBy("doc_id", "first").agg(F.lit(1)).select(
         F.col("first").alias("bucket"), "doc_id")), "candidates")
     members = grouped.select("doc_id").distinct()
-    texts = (docs.filter(_probably_in(members)).join(members, "doc_id", "left_semi")
+    texts = (docs.filter(probably_in(members, "doc_id")).join(members, "doc_id", "left_semi")
              .dropDuplicates(["doc_id"]))
     sets = texts.select("doc_id", _shingles(F.col("text"), n_words).alias("shingles"))
 
@@ -247,18 +235,23 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     found = components(links.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     by_class = classes.select("set_key", F.col("doc_id").alias("node")).join(found, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component"))
-    own = F.coalesce("component", "doc_id")
+    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (sketches.join(by_class, "set_key", "left")
-            .select("doc_id", "n_shingles", own.alias("component_id"),
+            .select("doc_id", "text_hash", "n_shingles", own.alias("component_id"),
                     F.coalesce(F.col("doc_id") == own, F.lit(True)).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those that a document with a smaller id nearly repeats."""
-    gone = kept(near_duplicates(docs, n_words, percent).filter("not kept").select("doc_id").distinct(), "repeats")
-    suspect = _probably_in(gone)  # only these rows have to move for the join
-    return docs.filter(~suspect).unionByName(
-        docs.filter(suspect).join(gone, "doc_id", "left_anti").select(*docs.columns))
+    """The rows of ``docs`` that :func:`near_duplicates` marks as kept, each judged by its own text.
+
+    Texts without words, rows with a null id and repeated rows of a kept document all stay.
+    """
+    gone = kept(_judged(docs, n_words, percent).filter("not kept").select("doc_id", "text_hash").distinct(), "repeats")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
+                       F.xxhash64("text").alias("text_hash"))
+    suspect = probably_in(gone, "doc_id", "text_hash")  # only these rows have to move for the join
+    return (rows.filter(~suspect).unionAll(rows.filter(suspect).join(gone, ["doc_id", "text_hash"], "left_anti")
+                                           .select(*rows.columns)).select("row.*"))
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysieve.llm.arrow import text_parts
+from skysieve.llm.arrow import free_memory, text_parts
 from skysieve.llm.tables import WORD, documents
 
 _WORD = re.compile(WORD)
@@ -139,6 +139,7 @@ def repetition(text: Column, least_repeat: int = 10) -> Column:
         for texts in columns:
             measured = [measure(part, least_repeat) for part in text_parts(texts)]
             yield pd.concat(measured or [measure([], least_repeat)], ignore_index=True)
+        free_memory()
     return run(text)
 
 

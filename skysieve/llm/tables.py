@@ -6,6 +6,8 @@ costs one task and never a recomputation of everything before it.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,26 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
+def probably_in(keys: DataFrame, *columns: str, bits: int = 1 << 25) -> Column:
+    """A filter on ``columns`` that passes all rows of ``keys`` and few others.
+
+    It is a bitmap of fixed size, so many keys make it pass more rows, never fewer.
+    """
+    bit = F.pmod(F.xxhash64(*keys.columns), F.lit(bits))
+    words = (keys.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas())
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[words["word"]] = words["bits"]
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def run(found: pd.Series) -> pd.Series:
+        at = found.to_numpy()
+        return pd.Series((shared.value[at // 64] >> (at % 64)) & 1 == 1)
+
+    return run(F.pmod(F.xxhash64(*columns), F.lit(bits)))
+
+
 def word_count(text: Column) -> Column:
     """Words in ``text``; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")

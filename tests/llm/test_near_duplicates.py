@@ -83,3 +83,11 @@ def test_drop_keeps_one_of_each_group_and_other_columns(spark):
     assert sorted(map(str, drop_near_duplicates(docs).collect())) == sorted(map(str, docs.filter(
         "doc_id is null or doc_id != 3").collect()))
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    x, y = "one two three four five six seven", "eight nine ten eleven twelve thirteen"
+    docs = spark.createDataFrame([(3, x), (5, x), (5, y), (None, x)], "doc_id bigint, text string")
+    assert set(map(tuple, drop_near_duplicates(docs).collect())) == {(3, x), (5, y), (None, x)}
+    alone = near_duplicates(docs).filter("doc_id is null").collect()
+    assert [(r["component_id"], r["kept"]) for r in alone] == [(None, True)]
