@@ -72,7 +72,7 @@ def _blocks(key: Key, rows: np.ndarray, index: np.ndarray) -> Iterator[tuple[Key
     """``rows`` by the entry that ``index`` gives them."""
     order = np.argsort(index, kind="stable")
     index, rows = index[order], rows[order]
-    starts = np.flatnonzero(np.r_[True, index[1:] != index[:-1]]) if len(index) else []
+    starts = np.flatnonzero(np.r_[True, index[1:] != index[:-1]])
     for start, end in zip(starts, [*starts[1:], len(index)], strict=True):
         yield (key[0], int(index[start]), key[2]), rows[start:end].tobytes()
 
