@@ -99,6 +99,7 @@ def sorted_windows(data: np.ndarray, starts: np.ndarray, length: int,
     word = word[:-2] << np.uint64(16) | word[2:]
     word = word[:-4] << np.uint64(32) | word[4:]
     strings = np.ndarray((max(len(data) - length + 1, 0),), f"V{length}", np.ascontiguousarray(data), strides=(1,))
+    whole = rolling_hash(data, length)
 
     def symbol(place: np.ndarray, depth: np.ndarray | int) -> np.ndarray:
         beyond = np.maximum(np.asarray(depth) + 8 - length, 0) * 8
@@ -126,8 +127,7 @@ def sorted_windows(data: np.ndarray, starts: np.ndarray, length: int,
         first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
         lead = np.repeat(place[first], np.diff(np.r_[first, len(slot)]))
         common = np.full(len(slot), length)
-        differ = np.concatenate([np.flatnonzero(strings[place[i:i + 8192]] != strings[lead[i:i + 8192]]) + i
-                                 for i in range(0, len(slot), 8192)])
+        differ = np.flatnonzero(~_equal(strings, data, whole, place, lead, length))
         common[differ] = known[differ]
         while len(differ):
             differ = differ[symbol(place[differ], common[differ]) == symbol(lead[differ], common[differ])]
@@ -143,6 +143,25 @@ def sorted_windows(data: np.ndarray, starts: np.ndarray, length: int,
     return order, same
 
 
+def _equal(strings: np.ndarray, data: np.ndarray, whole: np.ndarray, a: np.ndarray, b: np.ndarray,
+           length: int) -> np.ndarray:
+    """Which windows at ``a`` equal those at ``b``, byte for byte.
+
+    Equal hashes only save work: if the windows one byte earlier are compared as well, the
+    last byte decides, so a long match is read once and not once for each of its windows.
+    """
+    def compared(some: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(0, bool), *(strings[a[some[i:i + 8192]]] == strings[b[some[i:i + 8192]]]
+                                                    for i in range(0, len(some), 8192))])
+
+    alike = whole[a] == whole[b]
+    earlier = np.full(len(data) + 1, -1)
+    earlier[a[alike] + 1] = b[alike] + 1
+    follows = alike & (earlier[a] == b)
+    right = (data[a + length - 1] == data[b + length - 1])[follows].all() and compared(np.flatnonzero(alike & ~follows)).all()
+    return alike if right else compared(np.arange(len(a)))
+
+
 def repeated(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``starts`` whose window occurs at another start too, and one start of each distinct window."""
     order, same = sorted_windows(data, starts, length)
