@@ -36,7 +36,7 @@ _BASES = [(b, pow(b, -1, 1 << 64)) for b in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4E
 _WINDOW = np.dtype([("x", "<u8"), ("y", "<u8"), ("a", "<i8"), ("b", "<i8"), ("at", "<i8"), ("open", "?")])
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=8)
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
@@ -46,12 +46,15 @@ def _powers(base: int, n: int) -> np.ndarray:
 def rolling_hash(data: np.ndarray, length: int, which: int = 0) -> np.ndarray:
     """A 64-bit hash of each run of ``length`` bytes."""
     base, inverse = _BASES[which]
-    size = max(len(data), PIECE + 4096)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * _powers(base, size)[:len(data)], out=total[1:])
-    found = (total[length:] - total[:-length]) * _powers(inverse, size)[:max(len(data) - length + 1, 0)]
-    found = (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return found ^ (found >> np.uint64(29))
+    found = [np.zeros(0, np.uint64)]
+    for at in range(0, len(data) - length + 1, PIECE):
+        piece = data[at:at + PIECE + length - 1]
+        total = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(_BYTES[piece] * _powers(base, PIECE + length)[:len(piece)], out=total[1:])
+        own = (total[length:] - total[:-length]) * _powers(inverse, PIECE + length)[:len(piece) - length + 1]
+        own = (own ^ (own >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        found.append(own ^ (own >> np.uint64(29)))
+    return np.concatenate(found)
 
 
 def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -229,7 +232,8 @@ def _repeats(contexts: DataFrame, length: int) -> DataFrame:
     ``windows`` and dealt by its hash to ``cell``, to be compared with the other blocks.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, "block"):
+        small = (batch.slice(i, 2000) for batch in batches for i in range(0, len(batch), 2000))
+        for group in whole_groups(small, "block"):
             a, b, at, key, blocks = (group[c].to_numpy() for c in ("a", "b", "at", "key", "blocks"))
             data, ends = _text_data(group["bytes"].combine_chunks())
             begins = np.r_[0, ends[:-1]]
