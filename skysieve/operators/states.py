@@ -56,21 +56,27 @@ def on_coarse_grid(ts: Column, step_s: int) -> Column:
     return F.unix_micros(ts) % F.lit(int(step_s) * 1_000_000) == 0
 
 
-def screening_states(deliveries: DataFrame, step_s: int = 60) -> DataFrame:
-    """One state per object and coarse time, used for screening and refinement.
+def current_states(deliveries: DataFrame) -> DataFrame:
+    """One state per object and time, whatever the time.
 
     Equal to merging deliveries per provider and then keeping, per object and
     time, the latest received row, then the smallest provider, then the
-    smallest ``state_id``; both steps collapse into one struct minimum. Off-grid
-    rows are dropped before the shuffle.
+    smallest ``state_id``; both steps collapse into one struct minimum.
     """
     pick = F.min(F.struct(
         (-F.unix_micros("received_ts")).alias("k_received"),
         F.col("provider").alias("k_provider"), F.col("state_id").alias("k_state"),
         F.struct(*POSITION, *VELOCITY).alias("row"))).alias("best")
-    return (deliveries.where(on_coarse_grid(F.col("epoch_ts"), step_s))
-            .groupBy("norad_id", "epoch_ts").agg(pick)
-            .select("norad_id", "epoch_ts", "best.row.*"))
+    return deliveries.groupBy("norad_id", "epoch_ts").agg(pick).select("norad_id", "epoch_ts", "best.row.*")
+
+
+def screening_states(deliveries: DataFrame, step_s: int = 60) -> DataFrame:
+    """:func:`current_states` at coarse times, used for screening and refinement.
+
+    Off-grid rows are dropped before the shuffle; :func:`~skysieve.operators.continuous.resampled`
+    makes use of them.
+    """
+    return current_states(deliveries.where(on_coarse_grid(F.col("epoch_ts"), step_s)))
 
 
 def position_failed(prefix: str = "") -> Column:
@@ -88,6 +94,14 @@ def failed_tracks(states: DataFrame) -> DataFrame:
             .where(F.col("n_failed") > 0))
 
 
+def complete_states(states: DataFrame) -> DataFrame:
+    """States whose position and velocity are all neither null nor NaN."""
+    whole = F.lit(True)
+    for name in POSITION + VELOCITY:
+        whole = whole & is_finite(F.col(name))
+    return states.where(whole)
+
+
 def usable_states(states: DataFrame, failed: DataFrame | None = None) -> DataFrame:
     """Screening states of objects whose tracks never fail."""
     failed = failed_tracks(states) if failed is None else failed

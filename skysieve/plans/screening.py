@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skysieve import fs, stages
 from skysieve.operators import states as st
+from skysieve.operators.continuous import MAX_GAP_S, resampled
 from skysieve.operators.features import add_features
 from skysieve.operators.proximity import SCREEN_RADIUS_KM
 from skysieve.operators.refine import EVENT_GATE_KM, FINE_FIRST_S, FINE_LAST_S, refine_from_states
@@ -114,6 +115,19 @@ def refine_encounters(spark: SparkSession, tables_dir: str, step_s: int = 60,
     return refine_from_states(candidates, states, step_s, first_s, last_s, gate_km)
 
 
+def resampled_candidates(spark: SparkSession, tables_dir: str, step_s: int = 60,
+                         radius_km: float = SCREEN_RADIUS_KM, max_gap_s: float = MAX_GAP_S) -> DataFrame:
+    """Close pairs when states delivered between coarse times count too, by interpolation.
+
+    The resampled states are written once. ``max_gap_s`` is the longest time between two
+    states of an object that interpolation bridges.
+    """
+    run = new_run_dir(spark, "resampled_candidates")
+    states = stages.saved(spark, f"{run}/screen", [], lambda: resampled(
+        st.current_states(tables.read_ephemeris(spark, tables_dir)), step_s, max_gap_s))
+    return candidates_from_states(states, radius_km)
+
+
 def close_passes_from_ephemeris(spark: SparkSession, tables_dir: str, step_s: int = 60,
                                 radius_km: float = SCREEN_RADIUS_KM) -> DataFrame:
     """Every separate pass of each close pair, where the dataset job keeps one per pair."""
