@@ -130,6 +130,50 @@ def stratified_split(events: DataFrame, quota: dict[int, int], seed: int = DEFAU
     return ranked.withColumn("is_test", F.col("_rank_in_class") < limit).drop("_h", "_rank_in_class")
 
 
+def test_groups(groups: dict[tuple[int, int], int], test_fraction: float = TEST_FRACTION) -> dict[tuple[int, int], int]:
+    """How many groups of each kind to test, so that both classes get their share of test rows.
+
+    ``groups`` counts groups by their rows of either class. Each class's test rows differ from
+    ``test_fraction`` of its rows by at most the size of the largest group: while three
+    kinds have a fraction of a group to test, groups are traded between them, at no change to
+    either class, until one kind comes out whole. The last two are rounded in opposite directions.
+    """
+    share = Fraction(str(test_fraction))
+    chosen = {kind: n * share for kind, n in sorted(groups.items())}
+    while len(parted := [k for k, n in chosen.items() if n.denominator > 1]) > 2:
+        a, b, c = parted[:3]
+        trade = {a: b[0] * c[1] - b[1] * c[0], b: c[0] * a[1] - c[1] * a[0], c: a[0] * b[1] - a[1] * b[0]}
+        if not any(trade.values()):  # all three have the same mix, so two of them suffice
+            trade = {a: sum(b), b: -sum(a)}
+        step = min(((math.ceil(chosen[k]) if t > 0 else math.floor(chosen[k])) - chosen[k]) / t
+                   for k, t in trade.items() if t)
+        for kind, t in trade.items():
+            chosen[kind] += step * t
+    for kind, rounded in zip(parted, (math.floor, math.ceil)):
+        chosen[kind] = rounded(chosen[kind])
+    return {kind: int(n) for kind, n in chosen.items()}
+
+
+def split_by_pair(history: DataFrame, seed: int = DEFAULT_SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
+    """Fit events marked as training or test rows, all reports of one pair of objects alike.
+
+    The order of the ids within a pair doesn't matter. Only the seed and the ids decide which pairs
+    are tested. Output: event_id, id_low, id_high, is_high_risk, is_test.
+    """
+    events = history.where(_fit_reason().isNull()).select(
+        "event_id", F.least("id_A", "id_B").alias("id_low"), F.greatest("id_A", "id_B").alias("id_high"), LABEL_COLUMN)
+    pair, kind = ["id_low", "id_high"], ["n0", "n1"]
+    pairs = events.groupBy(*pair).agg(*[F.count_if(F.col(LABEL_COLUMN) == c).alias(f"n{c}") for c in (0, 1)])
+    kinds = {(r["n0"], r["n1"]): r["count"] for r in pairs.groupBy(*kind).count().collect()}  # few: pairs recur rarely
+    ranked = ordered_index(pairs.withColumn("_h", F.xxhash64(F.lit(int(seed)), *pair)), "_rank",
+                           hash_block(F.col("_h"), split_block_bits(max(kinds.values(), default=0))),
+                           [F.col("_h"), *map(F.col, pair)], partition_cols=kind)
+    quota = [(*k, n) for k, n in test_groups(kinds, test_fraction).items()]
+    quota = history.sparkSession.createDataFrame(quota, "n0 bigint, n1 bigint, quota bigint")
+    sides = ranked.join(quota, kind).select(*pair, (F.col("_rank") < F.col("quota")).alias("is_test"))
+    return events.join(sides, pair).select("event_id", *pair, LABEL_COLUMN, "is_test")
+
+
 def positive_weight(train: DataFrame) -> DataFrame:
     """One row: n_negative, n_positive and weight = n_negative / n_positive."""
     label = F.col(LABEL_COLUMN)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skysieve import fs, stages
 from skysieve.operators import evaluation as ev
 from skysieve.operators import model as mdl
+from skysieve.operators.calibration import calibrated, fit_calibration, reliability
 from skysieve.plans.evaluation import single_reports
 from skysieve.plans.tracks import build_events_from_elements
 from skysieve.schemas import LABEL_COLUMN
@@ -287,8 +288,22 @@ def built_split(spark: SparkSession, run: str, seed: int = mdl.DEFAULT_SEED) ->
     return split_events(spark, mdl.training_events(events), run, [], seed)
 
 
-#: 2026-02-15 00:00 UTC.
-BACKTEST_CUTOFF_JD = 2461086.5
+#: 2026-02-15 and 2026-02-01, 00:00 UTC.
+BACKTEST_CUTOFF_JD, CALIBRATION_START_JD = 2461086.5, 2461072.5
+
+
+def _dated_reports(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+    """Fit screening reports with their tca_jd; repeated reports count once."""
+    reports = single_reports(tables.read_screening_history(spark, tables_dir)).where(~F.isnan("tca_jd"))
+    return stages.saved(spark, f"{run}/reports", [], lambda: mdl.training_events(reports).join(
+        reports.select("event_id", "tca_jd"), "event_id"))
+
+
+def _model_of(spark: SparkSession, earlier: DataFrame, registry: str | None) -> FittedModel:
+    """The boosted model fitted on all of ``earlier``, after the class guard."""
+    earlier = earlier.drop("tca_jd")
+    mdl.check_class_guard(mdl.collect_class_counts(earlier))
+    return fit_boosted_trees(spark, earlier.withColumn("is_test", F.lit(False)), registry)
 
 
 def backtest_alert_load(spark: SparkSession, tables_dir: str,
@@ -298,12 +313,8 @@ def backtest_alert_load(spark: SparkSession, tables_dir: str,
     The model learns only from reports before ``cutoff_jd``; repeated reports count once.
     """
     run = new_run_dir(spark, "backtest")
-    reports = single_reports(tables.read_screening_history(spark, tables_dir)).where(~F.isnan("tca_jd"))
-    fit = stages.saved(spark, f"{run}/reports", [], lambda: mdl.training_events(reports).join(
-        reports.select("event_id", "tca_jd"), "event_id"))
-    earlier = fit.where(F.col("tca_jd") < cutoff_jd).drop("tca_jd")
-    mdl.check_class_guard(mdl.collect_class_counts(earlier))
-    model = fit_boosted_trees(spark, earlier.withColumn("is_test", F.lit(False)), None).model
+    fit = _dated_reports(spark, tables_dir, run)
+    model = _model_of(spark, fit.where(F.col("tca_jd") < cutoff_jd), None).model
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("tca_jd") - 2440587.5).cast("int"))
     alert, risk = F.col("prediction") == 1, F.col(LABEL_COLUMN) == 1
     return (mdl.score(model, fit.where(F.col("tca_jd") >= cutoff_jd)).groupBy(day.alias("day"))
@@ -311,6 +322,36 @@ def backtest_alert_load(spark: SparkSession, tables_dir: str,
                  F.count_if(alert).alias("n_alerts"), F.count_if(alert & risk).alias("n_caught")))
 
 
+def split_by_pair(spark: SparkSession, tables_dir: str, seed: int = mdl.DEFAULT_SEED) -> DataFrame:
+    """Which fit events are tested when no pair of objects may be on both sides."""
+    return mdl.split_by_pair(tables.read_encounter_history(spark, tables_dir), seed)
+
+
+def calibrated_risk(spark: SparkSession, tables_dir: str, start_jd: float = CALIBRATION_START_JD,
+                    test_jd: float = BACKTEST_CUTOFF_JD, output_dir: str | None = None) -> DataFrame:
+    """Risk percentages as observed frequencies, by calibration on reports that the model has not seen.
+
+    The model learns from reports before ``start_jd``, the calibration from those up to ``test_jd``,
+    and later ones are the test. Weighting positives inflates the model's own probabilities.
+    The calibration is saved in the model's folder, and a reliability table of the test
+    rows, before and after, beside it.
+    """
+    run = output_dir or new_run_dir(spark, "calibrated_risk")
+    run = stages.new_version(run, [start_jd, test_jd])
+    fit = _dated_reports(spark, tables_dir, run)
+    fitted = _model_of(spark, fit.where(F.col("tca_jd") < start_jd), f"{run}/model")
+    role = F.when(F.col("tca_jd") < test_jd, "calibrate").otherwise("test")
+    later = fit.where(F.col("tca_jd") >= start_jd).withColumn("role", role)
+    scored = stages.saved(spark, f"{run}/scored", [], lambda: mdl.score(fitted.model, later, "raw_probability").select(
+        "event_id", "role", LABEL_COLUMN, "raw_probability"))
+    calibration = fit_calibration(scored.where("role = 'calibrate'"))
+    calibration.write().save(f"{fitted.model_path}/calibration")
+    found = calibrated(scored, calibration)
+    (reliability(found.where("role = 'test'"), ["raw_probability", "calibrated_probability"])
+     .write.parquet(f"{run}/reliability"))
+    return found
+
+
 # Check SQL (DuckDB dialect): the same results stated declaratively over a view named encounter_history.
 
 TRAINING_EVENTS_SQL = """

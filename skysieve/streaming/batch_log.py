@@ -85,13 +85,6 @@ class BatchLog:
             return _union_all([reader.option("basePath", f).parquet(f) for f in folders])
         return reader.parquet(*folders).select(*self.schema.fieldNames())
 
-    def read_newest(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest batch alone, or of the newest one before a batch id."""
-        names = [n for n in self._complete() if n.startswith(_BATCH) and (before is None or int(n[1:16]) < before)]
-        if not names:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{max(names)}")
-
     def live_folder_count(self) -> int:
         """How many folders a read of the current table has to open."""
         return len(self._live_folders())

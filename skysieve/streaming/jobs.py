@@ -13,16 +13,20 @@ or any other Spark source) and keeps its tables as merge-on-read logs
   arriving late and the final tables equal the batch jobs over all rows.
 
 A micro-batch may hold only part of an element file: lines whose record is not
-complete yet wait and are framed again with the next batch.
+complete yet wait in Spark's streaming state and come out with its last line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
@@ -88,31 +92,57 @@ def _run(stream: DataFrame, handler, checkpoint: str, once: bool, name: str) ->
 
 # ---------------------------------------------------------------- catalog
 
+#: Records of an element file that share one entry of the streaming state.
+RECORDS_TOGETHER = 10_000
+#: Waiting lines of such a run of records, column by column.
+_WAITING = ", ".join(f"{f.name} array<{'bigint' if f.name == 'landed_ts' else f.dataType.simpleString()}>"
+                     for f in schemas.TLE_LINES.fields)
+
+
+def complete_records(lines: DataFrame) -> DataFrame:
+    """Lines of a stream whose record has all of its three lines; the others wait for the rest.
+
+    A line that is delivered again while its record waits counts once.
+    """
+    names = schemas.TLE_LINES.fieldNames()
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = [pd.DataFrame(dict(zip(names, state.get, strict=True)))] if state.exists else []
+        rows = pd.concat([*held, *(b[names] for b in batches)], ignore_index=True).drop_duplicates("line_id")
+        complete = rows.groupby(rows["line_no"] // 3)["line_no"].transform("nunique") == 3
+        waiting = rows[~complete]
+        if len(waiting):
+            state.update(tuple(waiting[c].tolist() for c in names))
+        elif state.exists:
+            state.remove()
+        yield rows[complete].assign(landed_ts=pd.to_datetime(rows["landed_ts"][complete], unit="us"))
+
+    together = F.floor(F.col("line_no") / (3 * RECORDS_TOGETHER)).alias("stretch")
+    return (lines.select(*names, together).withColumn("landed_ts", F.unix_micros("landed_ts"))
+            .groupBy("source_file", "stretch")
+            .applyInPandasWithState(run, schemas.TLE_LINES, _WAITING, "append", GroupStateTimeout.NoTimeout))
+
+
 class CatalogStream:
     """Element files to the current catalog (merged by epoch) and a reject quarantine."""
 
     def __init__(self, spark: SparkSession, folders: StreamFolders,
-                 max_live: int = DEFAULT_MAX_LIVE):
+                 max_live: int = DEFAULT_MAX_LIVE, name: str = "catalog_ingest"):
         self.spark = spark
         self.folders = folders
+        self.name = name  # of the query and its checkpoint
         self.max_live = max_live
         self.elements = BatchLog(spark, folders.table("element_log"), _ELEMENT_CANDIDATES)
         self.rejects = BatchLog(spark, folders.table("rejects"), _REJECTS)
-        #: After each batch, all lines whose record still lacks some of its three lines.
-        self.waiting = BatchLog(spark, folders.table("waiting_lines"), schemas.TLE_LINES)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        record = Window.partitionBy("source_file", F.floor(F.col("line_no") / 3))
-        lines = (lines.select(*schemas.TLE_LINES.fieldNames())
-                 .unionByName(self.waiting.read_newest(before=batch_id))
-                 .withColumn("_complete", F.size(F.collect_set("line_no").over(record)) == 3)
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+        """Merge a micro-batch of :func:`complete_records` into the tables."""
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            classified = cat.classify_groups(lines.where("_complete").dropDuplicates(["line_id"]))
+            classified = cat.classify_groups(lines)
             accepted = el.element_candidates(cat.accepted_records(classified, keep_landed=True))
             self.elements.append(el.latest_elements(accepted).drop("epoch_ts"), batch_id)
             self.rejects.append(cat.rejected_groups(classified), batch_id)
-            self.waiting.append(lines.where("not _complete"), batch_id)
         finally:
             lines.unpersist()
         # The element log keeps one latest set per object; rejects are plain rows.
@@ -120,7 +150,7 @@ class CatalogStream:
         self.rejects.compact_when_over(lambda rows: rows, self.max_live)
 
     def start(self, lines: DataFrame, once: bool = True) -> StreamingQuery:
-        return _run(lines, self.process, self.folders.checkpoint("catalog"), once, "catalog_ingest")
+        return _run(complete_records(lines), self.process, self.folders.checkpoint(self.name), once, self.name)
 
     def current(self) -> DataFrame:
         """The current catalog: one latest element set per object."""
@@ -128,9 +158,17 @@ class CatalogStream:
 
     def current_rejects(self) -> DataFrame:
         """Rejected records, with those that still lack lines as partial ones."""
-        partial = cat.rejected_groups(cat.classify_groups(self.waiting.read_newest()))
+        partial = cat.rejected_groups(cat.classify_groups(self.waiting_lines()))
         return self.rejects.read().unionByName(partial)
 
+    def waiting_lines(self) -> DataFrame:
+        """Lines in the streaming state whose records still lack some."""
+        state = self.spark.read.format("statestore").load(self.folders.checkpoint(self.name))
+        names = schemas.TLE_LINES.fieldNames()
+        columns = F.arrays_zip(*[F.col(f"value.groupState.{c}").alias(c) for c in names])
+        return (state.select(F.explode(columns).alias("line")).select(*[F.col(f"line.{c}").alias(c) for c in names])
+                .withColumn("landed_ts", F.timestamp_micros("landed_ts")))
+
 
 # ---------------------------------------------------------------- states and proximity
 
@@ -245,7 +283,7 @@ class AlertStream:
         self.model = model
         self.step_s = step_s
         self.gate_km = gate_km
-        self.catalog = CatalogStream(spark, folders)
+        self.catalog = CatalogStream(spark, folders, name="alert_catalog")
         self.states = StateStream(spark, folders, step_s, radius_km, screen=True,
                                   on_batch=self.refresh)
         self.events = VersionedTable(spark, folders.table("events"), schemas.EVENTS)
@@ -270,8 +308,8 @@ class AlertStream:
     def start(self, lines: DataFrame, deliveries: DataFrame,
               once: bool = True) -> list[StreamingQuery]:
         return [
-            _run(lines, self._catalog_batch, self.catalog.folders.checkpoint("alert_catalog"),
-                 once, "alert_catalog"),
+            _run(complete_records(lines), self._catalog_batch,
+                 self.catalog.folders.checkpoint(self.catalog.name), once, self.catalog.name),
             self.states.start(deliveries, once),
         ]
 
