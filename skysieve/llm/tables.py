@@ -24,6 +24,11 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def expect_long_texts(spark: SparkSession) -> None:
+    """Pass rows to Python in batches of 1,000 from now on, since ten times as many whole texts take much memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table: doc_id, text, lang, source, n_chars."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
