@@ -13,21 +13,24 @@ from skysieve.llm.mixing import mix
 from skysieve.llm.near_duplicates import drop_near_duplicates
 from skysieve.llm.quality import drop_low_quality, read_labels
 from skysieve.llm.repetition import drop_repetitive
-from skysieve.llm.tables import documents, kept
+from skysieve.llm.tables import documents, expect_long_texts, kept
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    expect_long_texts(spark)
     return drop_low_quality(docs, read_labels(spark, sf_dir))
 
 
 def keep_varied(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't repeat themselves."""
+    expect_long_texts(spark)
     return drop_repetitive(docs)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    expect_long_texts(spark)
     return drop_near_duplicates(docs)
 
 
@@ -38,6 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document of the mix, and the text they decode to."""
+    expect_long_texts(spark)
     return encode_documents(docs, read_tokenizer(), keep=("doc_id", "source"), decoded=True)
 
 
