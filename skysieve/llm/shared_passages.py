@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysieve.llm.arrow import free_memory, parts, whole_groups
-from skysieve.llm.tables import documents, kept, probably_in
+from skysieve.llm.tables import documents, expect_long_texts, kept, probably_in
 
 #: A long text is hashed in pieces of so many windows.
 PIECE = 1 << 20
@@ -344,6 +344,7 @@ def cut_shared_passages(docs: DataFrame, id_column: str = "doc_id", length: int
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is passages of 400 bytes that occur elsewhere, and a digest of the rest."""
+    expect_long_texts(spark)
     docs = documents(spark, tables_dir).select("doc_id", "text")
     size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("bigint")
     return cut_shared_passages(docs).select(
