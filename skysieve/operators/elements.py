@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +52,8 @@ def element_candidates(records_with_landing: DataFrame) -> DataFrame:
     ).where(F.col("epoch_jd").isNotNull())
 
 
-def latest_elements(candidates: DataFrame) -> DataFrame:
-    """One element set per object: the greatest epoch wins.
+def latest_elements(candidates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One element set per object, or per object and ``by`` columns: the greatest epoch wins.
 
     Ties go to the latest landing, then the smallest file name, then the
     smallest record number. The winner is a ``min`` over a struct whose first
@@ -66,10 +68,10 @@ def latest_elements(candidates: DataFrame) -> DataFrame:
         (-F.unix_micros("landed_ts")).alias("k_landed"),
         F.col("source_file").alias("k_file"), F.col("record_no").alias("k_record"),
         payload.alias("row"))
-    best = candidates.groupBy("norad_id").agg(F.min(order).alias("best"))
-    row = best.select("best.row.*")
+    best = candidates.groupBy(*by, "norad_id").agg(F.min(order).alias("best"))
+    row = best.select(*by, "best.row.*")
     return row.select(
-        *[jd_to_timestamp_micros(F.col("epoch_jd")).alias("epoch_ts") if c == "epoch_ts"
+        *by, *[jd_to_timestamp_micros(F.col("epoch_jd")).alias("epoch_ts") if c == "epoch_ts"
           else F.col(c) for c in LATEST_COLUMNS],
         "landed_ts", "source_file", "record_no")
 

@@ -10,6 +10,8 @@ one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,6 +152,20 @@ def pr_curve(scored: DataFrame, label_col: str = "is_high_risk",
         F.try_divide(F.col("prev_tp").cast("double"), F.col("n_pos")).alias("prev_recall"))
 
 
+def pr_areas(per_score: DataFrame, by: Sequence[str], block: Column) -> DataFrame:
+    """The area of :func:`pr_auc` for each group of ``by`` columns, which are never null.
+
+    ``per_score`` holds one row per group and score: ``threshold`` and its rows of either class,
+    ``pos`` and ``neg``. ``block`` cuts scores into ranges and doesn't decrease as they fall.
+    A group without positives gets null.
+    """
+    tp, fp = F.col("tp"), F.col("fp")
+    before = tp + fp - F.col("pos") - F.col("neg")
+    precision = _ratio(tp, tp + fp) + F.when(before == 0, F.lit(1.0)).otherwise(_ratio(tp - F.col("pos"), before))
+    points = running_totals(per_score, block, [F.col("threshold").desc()], {"tp": F.col("pos"), "fp": F.col("neg")}, by)
+    return points.groupBy(*by).agg(F.try_divide(F.sum(F.col("pos") * precision / F.lit(2.0)), F.max("tp")).alias("pr_auc"))
+
+
 PR_CURVE_COLUMNS = ["threshold", "tp", "fp", "precision", "recall"]
 
 

@@ -9,6 +9,7 @@ name whatever order a table has them in.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -28,28 +29,27 @@ MIN_POSITIVES = 5
 #: Share of rows held out for testing.
 TEST_FRACTION = 0.2
 DEFAULT_SEED = 42
-TRAINING_COLUMNS = ["event_id", *FEATURE_COLUMNS, LABEL_COLUMN]
 
 
 class ClassGuardError(ValueError):
     """Raised when the classes are too unbalanced to train on."""
 
 
-def _fit_reason() -> Column:
+def _fit_reason(features: Sequence[str] = FEATURE_COLUMNS) -> Column:
     label = F.col(LABEL_COLUMN)
     reason = F.when(label.isNull() | ~label.isin(0, 1), F.lit("bad_label"))
-    for name in FEATURE_COLUMNS:
+    for name in features:
         reason = reason.when(~is_finite(F.col(name)), F.lit(f"missing_{name}"))
     return reason
 
 
-def training_events(history: DataFrame) -> DataFrame:
-    """Rows with a 0/1 label and four present, non-NaN features; columns copied unchanged.
+def training_events(history: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, id_col: str = "event_id") -> DataFrame:
+    """Rows with a 0/1 label and present, non-NaN features; columns copied unchanged.
 
     Repeated reports stay separate rows. Miss distance, time and ids are
     never features: the label is defined by the miss distance.
     """
-    return history.where(_fit_reason().isNull()).select(*TRAINING_COLUMNS)
+    return history.where(_fit_reason(features).isNull()).select(id_col, *features, LABEL_COLUMN)
 
 
 def training_quarantine(history: DataFrame) -> DataFrame:
@@ -112,18 +112,18 @@ def split_block_bits(largest_class: int) -> int:
 
 
 def stratified_split(events: DataFrame, quota: dict[int, int], seed: int = DEFAULT_SEED,
-                     largest_class: int = 0) -> DataFrame:
+                     largest_class: int = 0, id_col: str = "event_id") -> DataFrame:
     """Mark each class's ``quota`` rows with the smallest seeded hash as the test set.
 
-    The hash of (seed, event_id) decides the order, so the choice depends
+    The hash of the seed and ``id_col`` decides the order, so the choice depends
     only on the seed and the ids, never on row order or partitioning. The
     numbering runs in hash blocks sized from ``largest_class`` (no
     single-task window), so a class of any size is ranked across the cluster.
     """
-    h = F.xxhash64(F.lit(int(seed)), F.col("event_id"))
+    h = F.xxhash64(F.lit(int(seed)), F.col(id_col))
     block = hash_block(F.col("_h"), split_block_bits(largest_class))
     ranked = ordered_index(events.withColumn("_h", h), "_rank_in_class", block,
-                           [F.col("_h"), F.col("event_id")], partition_cols=[LABEL_COLUMN])
+                           [F.col("_h"), F.col(id_col)], partition_cols=[LABEL_COLUMN])
     limit = F.lit(0)
     for c, k in quota.items():
         limit = F.when(F.col(LABEL_COLUMN) == c, F.lit(int(k))).otherwise(limit)
@@ -203,8 +203,8 @@ def with_weight(train: DataFrame, weight_by_class: dict[int, float]) -> DataFram
     return train.withColumn("weight", w)
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features",
+def _assembler(features: Sequence[str] = FEATURE_COLUMNS) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol="features",
                            handleInvalid="error")
 
 
@@ -216,7 +216,7 @@ def random_forest(seed: int = DEFAULT_SEED) -> Pipeline:
     return Pipeline(stages=[_assembler(), forest])
 
 
-def boosted_trees(seed: int = DEFAULT_SEED) -> Pipeline:
+def boosted_trees(seed: int = DEFAULT_SEED, features: Sequence[str] = FEATURE_COLUMNS) -> Pipeline:
     """The production model: logistic gradient boosting, 200 rounds of depth-5 trees at rate 0.1.
 
     Split candidates come from 256 quantile bins per feature, the usual
@@ -225,7 +225,7 @@ def boosted_trees(seed: int = DEFAULT_SEED) -> Pipeline:
     gbt = GBTClassifier(labelCol=LABEL_COLUMN, featuresCol="features", weightCol="weight",
                         lossType="logistic", maxIter=200, maxDepth=5, stepSize=0.1, maxBins=256,
                         seed=seed)
-    return Pipeline(stages=[_assembler(), gbt])
+    return Pipeline(stages=[_assembler(features), gbt])
 
 
 def model_features(model: PipelineModel) -> list[str]:

@@ -133,14 +133,14 @@ def track_at(t_seconds: Column, prefix: str = "") -> dict[str, Column]:
 def refine_on_tracks(candidates: DataFrame, objects: DataFrame, anchor_jd: float,
                      step_s: int = 60, first_s: int = FINE_FIRST_S,
                      last_s: int = FINE_LAST_S, gate_km: float = EVENT_GATE_KM,
-                     key_col: str = "norad_id") -> DataFrame:
+                     key_col: str = "norad_id", not_before_s: int | None = None) -> DataFrame:
     """Closest one-second approach per candidate, evaluating both stand-in tracks exactly.
 
     ``candidates``: id_A, id_B and the coarse ``step`` of their closest sample
     (ids are ``key_col`` values). ``objects``: ``key_col`` plus the track element
     columns (``epoch_offset_s`` counts seconds from the anchor). Output: id_A,
     id_B, tca_jd, miss_distance_km, relative_velocity_km_s; tca_jd is
-    ``anchor_jd + seconds / 86400``.
+    ``anchor_jd + seconds / 86400``. Seconds below ``not_before_s`` don't count, if it is given.
     """
     els = objects.select(key_col, *TRACK_ELEMENTS)
     side_a = els.select(F.col(key_col).alias("id_A"), *[F.col(c).alias(f"a_{c}") for c in TRACK_ELEMENTS])
@@ -155,8 +155,11 @@ def refine_on_tracks(candidates: DataFrame, objects: DataFrame, anchor_jd: float
     rel_v = norm3(*[a[v] - b[v] for v in VELOCITY])
     samples = fine.select("id_A", "id_B", "step", "k", miss.alias("d"), rel_v.alias("rv"))
     # Samples with a NaN distance become null structs, which min skips (no filter to inline).
+    counts = is_finite(F.col("d"))
+    if not_before_s is not None:
+        counts &= F.col("step") * F.lit(int(step_s)) + F.col("k") >= F.lit(not_before_s)
     best = samples.groupBy("id_A", "id_B", "step").agg(
-        F.min(F.when(is_finite(F.col("d")), F.struct("d", "k", "rv"))).alias("m"))
+        F.min(F.when(counts, F.struct("d", "k", "rv"))).alias("m"))
     seconds = (F.col("step") * F.lit(int(step_s)) + F.col("m.k")).cast("double")
     return (best.where(F.col("m.d") < F.lit(float(gate_km)))
             .select("id_A", "id_B",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysieve import stages
 from skysieve.operators import catalog as cat
 from skysieve.operators import elements as el
 from skysieve.session import new_run_dir
@@ -31,8 +32,9 @@ def write_catalog(lines: DataFrame, out: str) -> DataFrame:
     their reason.
     """
     groups = cat.classify_groups(lines).withColumn("accepted", F.col("reason").isNull())
-    groups.write.partitionBy("accepted").parquet(f"{out}/groups")
-    written = lines.sparkSession.read.schema(groups.schema).parquet(f"{out}/groups")
+    path = stages.new_version(f"{out}/groups", [])
+    groups.write.partitionBy("accepted").parquet(path)
+    written = lines.sparkSession.read.schema(groups.schema).parquet(path)
     return cat.accepted_records(written.where("accepted"))
 
 
@@ -98,8 +100,7 @@ def latest_elements_upsert(spark: SparkSession, tables_dir: str, catalog_path: s
     if catalog_path:
         candidates = candidates.unionByName(
             spark.read.parquet(catalog_path).drop("epoch_ts"))
-    el.latest_elements(candidates).write.parquet(f"{out}/catalog")
-    return spark.read.parquet(f"{out}/catalog").select(*el.LATEST_COLUMNS)
+    return stages.written(el.latest_elements(candidates), f"{out}/catalog").select(*el.LATEST_COLUMNS)
 
 
 def leo_selection(spark: SparkSession, tables_dir: str, source_file: str | None = None,
@@ -131,8 +132,9 @@ def catalog_csv_export(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Write the checksum-mode catalog as a headed CSV folder and read it back."""
     out = output_dir or new_run_dir(spark, "catalog_csv")
     records = cat.catalog_records(tables.read_tle_lines(spark, tables_dir), "checksum")
-    write_csv_table(records.select(*CATALOG.fieldNames()), f"{out}/catalog_csv")
-    return read_csv_table(spark, f"{out}/catalog_csv", CATALOG)
+    path = stages.new_version(f"{out}/catalog_csv", [])
+    write_csv_table(records.select(*CATALOG.fieldNames()), path)
+    return read_csv_table(spark, path, CATALOG)
 
 
 # Check SQL (DuckDB dialect): the same results stated declaratively over a view named tle_lines.

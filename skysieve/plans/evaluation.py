@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysieve import stages
 from skysieve.functions.formatting import fixed_decimals, percent_text
 from skysieve.functions.geometry import is_finite
 from skysieve.functions.time import jd_to_timestamp_millis, jd_to_utc_text
@@ -90,7 +91,7 @@ def alert_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """Render alerts for operators and write the report as a headed CSV in rank order."""
     out = output_dir or new_run_dir(spark, "alert_report")
     report = render_alerts(alerts_by_time(spark, tables_dir))
-    report.orderBy("rank").write.option("header", "true").csv(f"{out}/report")
+    report.orderBy("rank").write.option("header", "true").csv(stages.new_version(f"{out}/report", []))
     return report
 
 

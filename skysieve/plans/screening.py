@@ -35,15 +35,13 @@ def ephemeris_upsert(spark: SparkSession, tables_dir: str, state_table: str | No
     deliveries = tables.read_ephemeris(spark, tables_dir)
     if state_table:
         deliveries = deliveries.unionByName(spark.read.parquet(state_table))
-    st.merge_states(deliveries).write.parquet(f"{out}/states")
-    return spark.read.parquet(f"{out}/states")
+    return stages.written(st.merge_states(deliveries), f"{out}/states")
 
 
 def ephemeris_quarantine(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the delivered rows that screening or refinement cannot use, with a reason."""
     out = output_dir or new_run_dir(spark, "state_quarantine")
-    st.quarantine_states(tables.read_ephemeris(spark, tables_dir)).write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    return stages.written(st.quarantine_states(tables.read_ephemeris(spark, tables_dir)), f"{out}/quarantine")
 
 
 def screening_states(spark: SparkSession, tables_dir: str, step_s: int = 60) -> DataFrame:

@@ -10,19 +10,26 @@ scoring would pick up. Scoring never trains: without a model it stops.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysieve import fs, stages
+from skysieve.functions.geometry import is_finite
 from skysieve.operators import evaluation as ev
 from skysieve.operators import model as mdl
 from skysieve.operators.calibration import calibrated, fit_calibration, reliability
+from skysieve.operators.importance import exchanged_areas, random_places
+from skysieve.operators.summaries import coverage, daily_summaries, rolling_pr_areas
 from skysieve.plans.evaluation import single_reports
+from skysieve.plans.screening import build_events_from_ephemeris
 from skysieve.plans.tracks import build_events_from_elements
-from skysieve.schemas import LABEL_COLUMN
+from skysieve.schemas import FEATURE_COLUMNS, LABEL_COLUMN
 from skysieve.session import new_run_dir, run_stamp, work_dir
 from skysieve.sources import tables
+from skysieve.sources.csv import read_csv_columns
 
 MODEL_NAME = "risk_boosted"
 _COMPLETE = "_MODEL_COMPLETE"
@@ -57,16 +64,20 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def newest_model(spark: SparkSession, tables_dir: str) -> str | None:
+    """Where the newest saved model of ``tables_dir``'s encounter history is, if there is one."""
+    return stages.newest(spark, registry_dir(spark, tables_dir), marker=_COMPLETE)
+
+
 def production_model(spark: SparkSession, tables_dir: str,
                      model_path: str | None = None) -> PipelineModel:
     """The saved model at ``model_path``, or the newest one trained on ``tables_dir``'s history.
 
     A missing model is an error; :func:`train_boosted_trees` saves one.
     """
-    registry = registry_dir(spark, tables_dir)
-    found = model_path or stages.newest(spark, registry, marker=_COMPLETE)
+    found = model_path or newest_model(spark, tables_dir)
     if found is None:
-        raise ModelNotFoundError(f"no model of this encounter history in {registry}; train one first")
+        raise ModelNotFoundError(f"no model of this encounter history in {registry_dir(spark, tables_dir)}; train one first")
     return load_model(spark, found)
 
 
@@ -87,7 +98,8 @@ def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_events(spark: SparkSession, events: DataFrame, run_dir: str, made_from: list,
-                 seed: int = mdl.DEFAULT_SEED, min_positives: int = mdl.MIN_POSITIVES) -> DataFrame:
+                 seed: int = mdl.DEFAULT_SEED, min_positives: int = mdl.MIN_POSITIVES,
+                 id_col: str = "event_id") -> DataFrame:
     """Fit events with ``is_test``, written to ``run_dir``; stops first if the class guard fails.
 
     A rerun on the same folder reuses the split if ``made_from`` and the parameters are the same.
@@ -95,7 +107,7 @@ def split_events(spark: SparkSession, events: DataFrame, run_dir: str, made_from
     def make() -> DataFrame:
         counts = mdl.collect_class_counts(events)
         mdl.check_class_guard(counts, min_positives)
-        return mdl.stratified_split(events, mdl.test_quota(counts), seed, max(counts.values()))
+        return mdl.stratified_split(events, mdl.test_quota(counts), seed, max(counts.values()), id_col)
     return stages.saved(spark, f"{run_dir}/split", [made_from, seed, min_positives], make)
 
 
@@ -170,11 +182,11 @@ def fit_random_forest(split: DataFrame, seed: int = mdl.DEFAULT_SEED,
 
 
 def fit_boosted_trees(spark: SparkSession, split: DataFrame, registry: str | None,
-                      seed: int = mdl.DEFAULT_SEED) -> FittedModel:
+                      seed: int = mdl.DEFAULT_SEED, features: Sequence[str] = FEATURE_COLUMNS) -> FittedModel:
     """Fit the production model on the training split and save it under ``registry``, if given."""
     train = _train_rows(split)
     w = mdl.positive_weight(train).first()["weight"]
-    model = mdl.boosted_trees(seed).fit(mdl.with_weight(train, {0: 1.0, 1: float(w)}))
+    model = mdl.boosted_trees(seed, features).fit(mdl.with_weight(train, {0: 1.0, 1: float(w)}))
     return FittedModel(model, split, save_model(spark, model, registry) if registry else None)
 
 
@@ -284,8 +296,63 @@ def train_from_built_events(spark: SparkSession, tables_dir: str, output_dir: st
 
 def built_split(spark: SparkSession, run: str, seed: int = mdl.DEFAULT_SEED) -> DataFrame:
     """The split of the events that a dataset job wrote to ``run``/dataset."""
-    events = numbered_events(spark.read.parquet(f"{run}/dataset/events"))
-    return split_events(spark, mdl.training_events(events), run, [], seed)
+    events = numbered_events(stages.latest(spark, f"{run}/dataset/events"))
+    return split_events(spark, mdl.training_events(events), run, [stages.newest(spark, f"{run}/dataset/events")], seed)
+
+
+#: Event columns that say what a model should predict, or whose encounter it is.
+NOT_FEATURES = {LABEL_COLUMN, "miss_distance_km", "tca_jd", "id_A", "id_B"}
+
+
+def train_from_csv(spark: SparkSession, csv_path: str, output_dir: str | None = None,
+                   seed: int = mdl.DEFAULT_SEED, repeats: int = 5) -> DataFrame:
+    """Train the boosted model from an exported events CSV and tell what each feature is worth.
+
+    All columns but :data:`NOT_FEATURES` are features, whatever their names and places. Rows with a
+    feature that is missing, NaN or no number are left out. Returns per feature the
+    test rows' PR area and its mean loss over ``repeats`` random exchanges of the feature's values.
+    The model is saved under ``model`` in the run folder. A missing CSV is an error.
+    """
+    run = stages.new_version(output_dir or new_run_dir(spark, "train_from_csv"), [csv_path, seed])
+    rows = read_csv_columns(spark, csv_path)
+    features = [c for c in rows.columns if c not in NOT_FEATURES]
+    # Rows with the same hash are copies, so it doesn't matter which of them is tested.
+    numbers = rows.select(F.xxhash64(*rows.columns).alias("_row"), *[F.col(c).try_cast("double") for c in (*features, LABEL_COLUMN)])
+    split = split_events(spark, mdl.training_events(numbers, features, "_row"), run, [], seed, id_col="_row")
+    model = fit_boosted_trees(spark, split, f"{run}/model", seed, features).model
+    test = split.where("is_test")
+    n = test.count()
+    placed = stages.written(random_places(test, n, "_row", seed), f"{run}/test")
+    areas = stages.written(exchanged_areas(model, placed, n, repeats, seed), f"{run}/areas")
+    whole = areas.where("_feature = ''").first()["pr_auc"]
+    area = F.lit(whole).cast("double")
+    return (areas.where("_feature <> ''").groupBy(F.col("_feature").alias("feature"))
+            .agg((area - F.avg("pr_auc")).alias("importance")).withColumn("pr_auc", area))
+
+
+def rolling_pr_area(spark: SparkSession, tables_dir: str, days: int = 28, output_dir: str | None = None) -> DataFrame:
+    """How well slowness pointed to high risk in the four weeks up to each day.
+
+    A small summary per day and class is written first, and all windows are computed from
+    the summaries alone, so later days need no old events. Repeated reports count each time.
+    """
+    reports = tables.read_screening_history(spark, tables_dir).where(
+        F.col(LABEL_COLUMN).isin(0, 1) & is_finite(F.col("tca_jd")) & is_finite(F.col("relative_velocity_km_s")))
+    out = output_dir or new_run_dir(spark, "rolling_pr_area")
+    return rolling_pr_areas(stages.written(daily_summaries(
+        reports, _utc_day(), F.col(LABEL_COLUMN), F.col("relative_velocity_km_s")), f"{out}/summaries"), days)
+
+
+def training_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the encounters of the delivered states lie from those that the model was trained on."""
+    new = build_events_from_ephemeris(spark, tables_dir)
+    for name in FEATURE_COLUMNS:
+        new = new.where(is_finite(F.col(name)))
+    return coverage(mdl.training_events(tables.read_encounter_history(spark, tables_dir)), new, FEATURE_COLUMNS)
+
+
+def _utc_day() -> Column:
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("tca_jd") - 2440587.5).cast("int"))
 
 
 #: 2026-02-15 and 2026-02-01, 00:00 UTC.
@@ -315,9 +382,8 @@ def backtest_alert_load(spark: SparkSession, tables_dir: str,
     run = new_run_dir(spark, "backtest")
     fit = _dated_reports(spark, tables_dir, run)
     model = _model_of(spark, fit.where(F.col("tca_jd") < cutoff_jd), None).model
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("tca_jd") - 2440587.5).cast("int"))
     alert, risk = F.col("prediction") == 1, F.col(LABEL_COLUMN) == 1
-    return (mdl.score(model, fit.where(F.col("tca_jd") >= cutoff_jd)).groupBy(day.alias("day"))
+    return (mdl.score(model, fit.where(F.col("tca_jd") >= cutoff_jd)).groupBy(_utc_day().alias("day"))
             .agg(F.count(F.lit(1)).alias("n_events"), F.count_if(risk).alias("n_high_risk"),
                  F.count_if(alert).alias("n_alerts"), F.count_if(alert & risk).alias("n_caught")))
 

@@ -19,6 +19,11 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     df.write.options(**_OPTIONS).csv(path)
 
 
+def read_csv_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed CSV folder with whatever columns its header names, all as text."""
+    return spark.read.options(**_OPTIONS).csv(path)
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV folder with a declared schema (no inference)."""
     return spark.read.options(**_OPTIONS, enforceSchema="false").schema(schema).csv(path)

@@ -3,7 +3,8 @@
 A text file can be split across many tasks. Each split keeps its lines in
 order, so a line's position is its rank inside its split plus the number of
 lines in earlier splits of the same file. The split sizes form a small table
-(one row per split), so no task ever has to see a whole file.
+(one row per split), so no task ever has to see a whole file. The scan is
+written once: Spark may split the same files differently each time it reads them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skysieve import stages
+from skysieve.session import new_run_dir
+
 
 def scan_lines(spark: SparkSession, paths: str | list[str], folder_column: str | None = None) -> DataFrame:
     """Read text files into ``(line_id, source_file, line_no, value, landed_ts)``.
@@ -25,12 +29,13 @@ def scan_lines(spark: SparkSession, paths: str | list[str], folder_column: str |
     reader, name = spark.read, F.col("_metadata.file_path")
     if folder_column:
         reader, name = reader.schema(f"value string, `{folder_column}` string"), F.col(folder_column)
-    raw = (reader.text(paths)
+    scan = (reader.text(paths)
            .select("value",
                    name.alias("source_file"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.col("_metadata.file_modification_time").alias("landed_ts"),
                    F.monotonically_increasing_id().alias("scan_pos")))
+    raw = stages.written(scan, f"{new_run_dir(spark, 'scanned_lines')}/lines")
     in_split = Window.partitionBy("source_file", "block_start").orderBy("scan_pos")
     positioned = raw.withColumn("pos_in_split", F.row_number().over(in_split) - 1)
     split_sizes = raw.groupBy("source_file", "block_start").agg(F.count(F.lit(1)).alias("n"))

@@ -35,6 +35,21 @@ def new_version(folder: str, made_from: object) -> str:
     return f"{folder}/{run_stamp()}-{key_of(made_from)}"
 
 
+def written(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the newest version in ``folder`` and return it as written."""
+    path = new_version(folder, [])
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version that :func:`written` or :func:`saved` finished in ``folder``."""
+    path = newest(spark, folder)
+    if path is None:
+        raise FileNotFoundError(f"no finished table in {folder}")
+    return spark.read.parquet(path)
+
+
 def saved(spark: SparkSession, folder: str, made_from: object, make: Callable[[], DataFrame]) -> DataFrame:
     """The stage in ``folder``, made and written first unless a finished one fits ``made_from``."""
     path = newest(spark, folder, made_from)

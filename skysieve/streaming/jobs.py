@@ -288,6 +288,7 @@ class AlertStream:
                                   on_batch=self.refresh)
         self.events = VersionedTable(spark, folders.table("events"), schemas.EVENTS)
         self.alerts = VersionedTable(spark, folders.table("alerts"), schemas.ALERTS)
+        self.scores = folders.table("alert_scores")
 
     def _catalog_batch(self, lines: DataFrame, batch_id: int) -> None:
         self.catalog.process(lines, batch_id)
@@ -303,7 +304,7 @@ class AlertStream:
     def refresh(self, batch_id: int | None = None) -> None:
         events, alerts = self.events.new_version_path(), self.alerts.new_version_path()
         self.current_events().write.parquet(events)  # ranking reads them more than once
-        rank_alerts(self.spark.read.parquet(events), self.model).write.parquet(alerts)
+        rank_alerts(self.spark.read.parquet(events), self.model, self.scores).write.parquet(alerts)
 
     def start(self, lines: DataFrame, deliveries: DataFrame,
               once: bool = True) -> list[StreamingQuery]:

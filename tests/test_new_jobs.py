@@ -19,8 +19,8 @@ def few_rounds(monkeypatch):
     """The jobs' logic is the same with fewer boosting rounds."""
     whole = mdl.boosted_trees
 
-    def short(seed=mdl.DEFAULT_SEED):
-        pipeline = whole(seed)
+    def short(*args):
+        pipeline = whole(*args)
         pipeline.getStages()[-1].setMaxIter(3)
         return pipeline
 

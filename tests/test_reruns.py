@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from skysieve import stages
 from skysieve.operators.elements import DuplicateObjectError, require_unique_ids, select_leo_from_file
-from skysieve.plans import screening
+from skysieve.plans import catalog, evaluation, screening, tracks, training
 
 
 def _rows(df):
@@ -55,3 +57,14 @@ def test_large_file_is_selected_whole_and_all_repeats_are_reported(spark, tmp_pa
     with pytest.raises(DuplicateObjectError, match="^20 object ids"):
         require_unique_ids(selected, str(tmp_path / "repeated"))
     assert spark.read.parquet(str(tmp_path / "repeated")).count() == 20
+
+
+JOBS = [catalog.ingest_catalog, catalog.latest_elements_upsert, catalog.catalog_csv_export, screening.ephemeris_upsert,
+        screening.ephemeris_quarantine, tracks.build_events_from_elements, tracks.build_events_from_file, evaluation.alert_report,
+        training.training_events]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_second_run_on_a_folder_gives_the_same_rows(spark, sf001, tmp_path, job):
+    first, second = (Counter(map(str, job(spark, sf001, output_dir=str(tmp_path / "run")).collect())) for _ in range(2))
+    assert first and first == second
