@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from skysieve import stages
 from skysieve.operators import elements as el
 from skysieve.operators import model as mdl
 from skysieve.plans import alerting, catalog, screening, tracks, training
@@ -86,9 +87,9 @@ def test_backtest(spark, sf001, few_rounds):
 
 def test_from_scratch(spark, sf001, few_rounds, tmp_path):
     alerts = alerting.run_from_scratch(spark, sf001, str(tmp_path / "run")).collect()
-    events = {(r.id_A, r.id_B): r for r in spark.read.parquet(str(tmp_path / "run/alerting/events")).collect()}
+    events = {(r.id_A, r.id_B): r for r in stages.latest(spark, str(tmp_path / "run/alerting/events")).collect()}
     assert all(r.miss_distance_km == events[r.id_A, r.id_B].miss_distance_km and r.probability > 0.5 for r in alerts)
-    assert spark.read.parquet(str(tmp_path / "run/test_report")).count() == 5
+    assert stages.latest(spark, str(tmp_path / "run/test_report")).count() == 5
 
 
 def test_text_file_to_trained_model(spark, sf001, few_rounds, tmp_path):
