@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skysieve.llm.tables import kept
 from skysieve.operators.ranking import ordered_index, running_totals
 
-#: Turns that are ordered or rendered together.
+#: Turns that are ordered together.
 BLOCK = 1_000
 
 
@@ -62,11 +62,10 @@ def rendered_turn(role: Column, text: Column) -> Column:
 def format_chats(turns: DataFrame) -> DataFrame:
     """Render the maximal conversations of a log.
 
-    Returns conv_id, n_turns, part and text. A conversation of up to
-    :data:`BLOCK` turns is one row; the parts of a longer one, put together in
-    order, are its text. Rows without conv_id are left out; a null text is an empty
-    turn, a null role "unknown", and repeated rows are turns of their own. Other
-    columns are ignored.
+    Returns conv_id, n_turns, position and text, one row per turn, so that no conversation is too
+    long for a row. The texts in order of position, put together, are the conversation.
+    Rows without conv_id are left out; a null text is an empty turn, a null role "unknown",
+    and repeated rows are turns of their own. Other columns are ignored.
     """
     turns = turns.select("conv_id", "turn", "role", "text").filter("conv_id is not null")
     hashes = kept(prefix_hashes(turns).select("conv_id", "turn", "turn_hash", "position", "h1", "h2"),
@@ -76,11 +75,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
     texts = turns.select("conv_id", rendered_turn(F.col("role"), F.col("text")).alias("said"), F.xxhash64(
         F.coalesce("role", F.lit("")), F.lit(0), F.coalesce("text", F.lit(""))).alias("turn_hash"))
     said = texts.groupBy("conv_id", "turn_hash").agg(F.min("said").alias("said"))
-    part = F.floor(F.col("position") / BLOCK)
     return (chosen.join(said, ["conv_id", "turn_hash"])
-            .groupBy("conv_id", "n_turns", part.alias("part"))
-            .agg(F.array_sort(F.collect_list(F.struct("position", "said"))).alias("turns"))
-            .select("conv_id", "n_turns", "part", F.array_join("turns.said", "").alias("text")))
+            .select("conv_id", "n_turns", "position", F.col("said").alias("text")))
 
 
 def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -28,9 +28,9 @@ def test_equals_direct(spark, monkeypatch, block):
         length = rng.randrange(1, 9)
         rows += [(conv, 2 * t, ("user", "assistant")[t % 2], f"{rng.randrange(2)} said") for t in range(length)]
     rng.shuffle(rows)
-    turns = spark.createDataFrame([(*r, 1) for r in rows], "conv_id bigint, turn bigint, role string, text string, part int")
+    turns = spark.createDataFrame([(*r, 1) for r in rows], "conv_id bigint, turn bigint, role string, text string, position int")
     found = defaultdict(str)
-    for r in sorted(format_chats(turns).collect(), key=lambda r: (r.conv_id, r.part)):
+    for r in sorted(format_chats(turns).collect(), key=lambda r: (r.conv_id, r.position)):
         found[r.conv_id] += r.text
     assert dict(found) == direct(rows)
     assert format_chats(turns.limit(0)).count() == 0
@@ -38,4 +38,5 @@ def test_equals_direct(spark, monkeypatch, block):
 
 def test_odd_table(spark, odd):
     rows = chat_texts(spark, odd).collect()
-    assert rows and all(r.text.count("<|im_start|>") == r.n_turns for r in rows)
+    turns = Counter((r.conv_id, r.n_turns) for r in rows)
+    assert rows and all(n == n_turns for (_, n_turns), n in turns.items())
