@@ -2,9 +2,9 @@
 
 Two consecutive states of an object, if they are close enough in time, span a
 segment on which its position is the cubic Hermite interpolant. The search for
-close approaches joins segments and not samples, so a fast pass between two
-samples is found like any other. Segments are cut into short time slices.
-In each, an object stays within a ball that its greatest possible speed
+close approaches compares segments and not samples, so a fast pass between two
+samples is found like any other. Segments are dealt out by time and cut into short
+slices. In each, an object stays within a ball that its greatest possible speed
 bounds, and only objects whose balls come near each other are compared. There
 the least distance of two cubics is found exactly, not by sampling.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysieve.functions.geometry import hermite_basis, norm3
+from skysieve.operators.proximity import cell_keys, matches, whole_groups
 from skysieve.operators.refine import EVENT_GATE_KM
 from skysieve.operators.states import POSITION, VELOCITY, complete_states, on_coarse_grid
 
@@ -28,6 +29,8 @@ MAX_GAP_S = 120
 BLOCK_US = 6 * 3600 * 1_000_000
 #: Time slices of the search, and the side of its cells.
 SLICE_US, CELL_KM = 30 * 1_000_000, 800.0
+#: Slices that are dealt out together.
+SLICES_TOGETHER = 4
 
 
 def track_segments(states: DataFrame, max_gap_s: float = MAX_GAP_S) -> DataFrame:
@@ -80,10 +83,18 @@ def resampled(states: DataFrame, step_s: int = 60, max_gap_s: float = MAX_GAP_S)
 
 
 def _slices(segments: DataFrame) -> DataFrame:
-    """Segments cut at slice borders, with the ball that holds the object from ``lo`` to ``hi``."""
+    """Segments cut at slice borders, with the ball that holds the object from ``lo`` to ``hi``.
+
+    All slices of one ``part`` of the time follow each other in one partition.
+    """
     # A track's last instant can begin a slice of its own.
+    first = F.floor(F.col("t0") / SLICE_US)
     last = F.floor((F.col("t1") - F.when(F.col("ends"), 0).otherwise(1)) / SLICE_US)
-    cut = segments.select("*", F.explode(F.sequence(F.floor(F.col("t0") / SLICE_US), last)).alias("slice"))
+    parts = F.sequence(F.floor(first / SLICES_TOGETHER), F.floor(last / SLICES_TOGETHER))
+    dealt = segments.select("*", F.explode(parts).alias("part")).repartition("part").sortWithinPartitions("part")
+    start = F.col("part") * SLICES_TOGETHER
+    own = F.sequence(F.greatest(first, start), F.least(last, start + (SLICES_TOGETHER - 1)))
+    cut = dealt.select("*", F.explode(own).alias("slice"))
     cut = cut.select("*", F.greatest("t0", F.col("slice") * SLICE_US).alias("lo"),
                      F.least("t1", (F.col("slice") + 1) * SLICE_US).alias("hi"))
     h = (F.col("t1") - F.col("t0")) / F.lit(1e6)
@@ -93,33 +104,36 @@ def _slices(segments: DataFrame) -> DataFrame:
              for p, v in zip(POSITION, VELOCITY, strict=True)]
     speed = F.greatest(norm3(*inner), *[norm3(*[F.col(f"{end}.{v}") for v in VELOCITY]) for end in ("p0", "p1")])
     reach = speed * (F.col("hi") - F.col("lo")) / F.lit(2e6)
-    # Non-nullable, so that the join infers no filters that would compute all this once more below it.
-    return cut.select("norad_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("slice", "lo", "hi")], "t0", "t1", "p0", "p1",
-                      *[F.coalesce(middle[p], F.lit(0.0)).alias(f"m{p[0]}") for p in POSITION],
-                      F.coalesce(reach, F.lit(0.0)).alias("reach"))
-
-
-def _in_cells(slices: DataFrame, margin_km: float) -> DataFrame:
-    """One row per cell that the ball, widened by ``margin_km``, may touch; f* is the lowest cell."""
-    for c in "xyz":
-        low, high = (F.coalesce(F.floor((F.col(f"m{c}") + sign * (F.col("reach") + margin_km)) * (1 / CELL_KM)), F.lit(0))
-                     for sign in (-1, 1))
-        slices = slices.select("*", low.alias(f"f{c}"), F.explode(F.sequence(low, high)).alias(f"c{c}"))
-    return slices
-
-
-def _near_pairs(slices: DataFrame, gate_km: float) -> DataFrame:
-    """Pairs of slices whose balls come within ``gate_km``, with their common time and both segments."""
-    a, b = _in_cells(slices, 0.0).alias("a"), _in_cells(slices, float(gate_km)).alias("b").hint("merge")
-    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("slice", "cx", "cy", "cz")]
-    # Two balls can share several cells; the lowest common one counts.
-    once = [F.col(f"a.c{c}") == F.greatest(f"a.f{c}", f"b.f{c}") for c in "xyz"]
-    near = norm3(*[F.col(f"a.m{c}") - F.col(f"b.m{c}") for c in "xyz"]) < F.col("a.reach") + F.col("b.reach") + gate_km
-    lo, hi = F.greatest("a.lo", "b.lo"), F.least("a.hi", "b.hi")
-    sides = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in ("t0", "t1", "p0", "p1")]
-    return (a.join(b, [*same, *once, F.col("a.norad_id") < F.col("b.norad_id"), near, lo <= hi])
-            .select(F.col("a.norad_id").alias("id_A"), F.col("b.norad_id").alias("id_B"),
-                    lo.alias("lo"), hi.alias("hi"), *sides))
+    return cut.select("norad_id", "part", "slice", "lo", "hi", "t0", "t1", reach.alias("reach"),
+                      *[middle[p].alias(f"m_{p}") for p in POSITION],
+                      *[F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("p0", "p1") for c in (*POSITION, *VELOCITY)])
+
+
+def _in_cells(middle: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row per ball and cell that it may touch: the ball's number, the cell and the ball's lowest cell."""
+    low, high = (np.floor((middle + sign * radius[:, None]) / CELL_KM) for sign in (-1, 1))
+    wide = (high - low).astype(np.int64) + 1
+    n = wide.prod(axis=1)
+    row = np.repeat(np.arange(len(n)), n)
+    nth, (x, y, _) = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n), wide[row].T
+    return row, low[row] + np.stack([nth % x, nth // x % y, nth // (x * y)], axis=1), low[row]
+
+
+def _near_slices(s: dict[str, np.ndarray], gate_km: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the slices whose balls come within ``gate_km`` while both last, smaller id first."""
+    middle = np.stack([s[f"m_{p}"] for p in POSITION], axis=1)
+    row_a, cell_a, low_a = _in_cells(middle, s["reach"])
+    row_b, cell_b, low_b = _in_cells(middle, s["reach"] + gate_km)
+    for i, j in matches(cell_keys(s["slice"][row_a], cell_a), cell_keys(s["slice"][row_b], cell_b)):
+        ordered = np.flatnonzero(s["norad_id"][row_a[i]] < s["norad_id"][row_b[j]])
+        i, j = i[ordered], j[ordered]
+        a, b = row_a[i], row_b[j]
+        near = np.linalg.norm(middle[a] - middle[b], axis=1) < s["reach"][a] + s["reach"][b] + gate_km
+        # Two balls can share several cells; the lowest common one counts.
+        once = (cell_a[i] == cell_b[j]).all(axis=1) & (cell_a[i] == np.maximum(low_a[i], low_b[j])).all(axis=1)
+        together = (s["slice"][a] == s["slice"][b]) & (np.maximum(s["lo"][a], s["lo"][b]) <= np.minimum(s["hi"][a], s["hi"][b]))
+        hit = near & once & together
+        yield a[hit], b[hit]
 
 
 def closest_approaches(states: DataFrame, gate_km: float = EVENT_GATE_KM,
@@ -131,36 +145,42 @@ def closest_approaches(states: DataFrame, gate_km: float = EVENT_GATE_KM,
     smaller id), id_B, tca_ts, miss_distance_km, relative_velocity_km_s. The earliest
     instant counts if several are equally close.
     """
-    pairs = _near_pairs(_slices(track_segments(complete_states(states), max_gap_s)), float(gate_km))
+    gate_km = float(gate_km)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lo, hi = batch.column("lo").to_numpy(), batch.column("hi").to_numpy()
-            motion = (*_relative(batch, lo), *_relative(batch, hi), (hi - lo) / 1e6)
-            near = np.flatnonzero(_may_reach(*motion, gate_km))
-            batch, lo, hi = batch.take(pa.array(near)), lo[near], hi[near]
-            u, miss, speed = least_distance(*[x[near] for x in motion])
-            hit = np.flatnonzero(miss < gate_km)
-            yield pa.RecordBatch.from_pydict({
-                "id_A": batch.column("id_A").take(pa.array(hit)), "id_B": batch.column("id_B").take(pa.array(hit)),
-                "d": miss[hit], "t": (lo + np.rint(u * (hi - lo)).astype(np.int64))[hit], "v": speed[hit]})
-
-    found = pairs.mapInArrow(run, "id_A bigint, id_B bigint, d double, t bigint, v double")
+        for table in whole_groups(batches, "part"):
+            s = {name: table[name].to_numpy() for name in table.column_names}
+            finite = np.isfinite(sum(s[c] for c in ("reach", *[f"m_{p}" for p in POSITION])))
+            s = {name: values[finite] for name, values in s.items()}
+            for a, b in _near_slices(s, gate_km):
+                lo, hi = np.maximum(s["lo"][a], s["lo"][b]), np.minimum(s["hi"][a], s["hi"][b])
+                motion = (*_relative(s, a, b, lo), *_relative(s, a, b, hi), (hi - lo) / 1e6)
+                near = np.flatnonzero(_may_reach(*motion, gate_km))
+                a, b, lo, hi = a[near], b[near], lo[near], hi[near]
+                u, miss, speed = least_distance(*[x[near] for x in motion])
+                hit = np.flatnonzero(miss < gate_km)
+                yield pa.RecordBatch.from_pydict({
+                    "id_A": s["norad_id"][a[hit]], "id_B": s["norad_id"][b[hit]],
+                    "d": miss[hit], "t": (lo + np.rint(u * (hi - lo)).astype(np.int64))[hit], "v": speed[hit]})
+
+    slices = _slices(track_segments(complete_states(states).where("norad_id IS NOT NULL"), max_gap_s))
+    found = slices.mapInArrow(run, "id_A bigint, id_B bigint, d double, t bigint, v double")
     return found.groupBy("id_A", "id_B").agg(F.min(F.struct("d", "t", "v")).alias("m")).select(
         "id_A", "id_B", F.timestamp_micros("m.t").alias("tca_ts"), F.col("m.d").alias("miss_distance_km"),
         F.col("m.v").alias("relative_velocity_km_s"))
 
 
-def _relative(batch: pa.RecordBatch, t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Position and velocity of B seen from A at time ``t``, a row each."""
+def _relative(s: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray, t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position and velocity of the objects in rows ``b`` seen from those in rows ``a`` at time ``t``."""
     found = []
-    for side in "ab":
-        t0, t1 = (batch.column(f"{side}_{c}").to_numpy() for c in ("t0", "t1"))
-        p0, p1 = (np.stack([c.to_numpy() for c in batch.column(f"{side}_{c}").flatten()], axis=1) for c in ("p0", "p1"))
+    for row in (a, b):
+        t0, t1 = s["t0"][row], s["t1"][row]
+        p0, v0, p1, v1 = (np.stack([s[f"{end}_{c}"][row] for c in names], axis=1)
+                          for end in ("p0", "p1") for names in (POSITION, VELOCITY))
         h = ((t1 - t0) / 1e6)[:, None]
-        c = _cubic(p0[:, :3], p0[:, 3:], p1[:, :3], p1[:, 3:], h)
-        s = ((t - t0) / (t1 - t0))[:, None]
-        found.append((_value(c, s), _slope(c, s) / h))
+        c = _cubic(p0, v0, p1, v1, h)
+        u = ((t - t0) / (t1 - t0))[:, None]
+        found.append((_value(c, u), _slope(c, u) / h))
     (pa_, va), (pb, vb) = found
     return pb - pa_, vb - va
 

@@ -105,3 +105,11 @@ def test_single_instants_missing_values_and_no_rows(spark):
     broken = states.withColumn("vx_km_s", F.when(F.col("norad_id") == 1, F.lit(float("nan"))).otherwise(F.col("vx_km_s")))
     assert continuous.closest_approaches(broken).count() == 0
     assert continuous.closest_approaches(states.limit(0)).count() == 0
+
+
+def test_segments_move_once_and_not_once_per_cell(spark, made_up_tracks, capsys):
+    found = continuous.closest_approaches(frame(spark, made_up_tracks))
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("hashpartitioning(part") == 1

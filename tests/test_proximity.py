@@ -113,16 +113,16 @@ def test_watched_object_pairs_equal_brute_force(spark):
 def test_tracks_are_screened_where_their_states_are_made(spark, capsys):
     from skysieve.operators.tracks import track_states
 
-    elements = [(100 + i, i % 2, 2461000.5, 15.0 + 0.001 * (i % 5), 53.0, 3.0 * i, 10.0 * i, 5.0 * i) for i in range(40)]
+    elements = [(100 + i, i % 2, 2461000.5, 15.0 + 0.001 * (i % 5), 53.0, 0.3 * i, 0.2 * i, 5.0) for i in range(40)]
     objects = spark.createDataFrame(elements, "norad_id bigint, run bigint, epoch_jd double, mean_motion double, inclination_deg double, "
                                               "raan_deg double, arg_perigee_deg double, mean_anomaly_deg double")
     states = track_states(spark, objects, 2461000.5, 0.1, run_col="run")
     # Objects of one run only meet each other, so their times are told apart too.
     states = states.withColumn("moment", states["norad_id"] % 2 * 1000 + states["step"])
     found = close_pairs(states, 400.0, "norad_id", "moment", slice_col="slice")
-    got = {(r["id_A"], r["id_B"], r["moment"]): r["distance_km"] for r in found.collect()}
-    want = _brute([(r["norad_id"], r["moment"], r["x_km"], r["y_km"], r["z_km"]) for r in states.collect()], 400.0)
-    assert got.keys() == want.keys() and len(want) > 10
     capsys.readouterr()
     found.explain()
     assert capsys.readouterr().out.count("Exchange") == 1  # the elements; states don't move
+    got = {(r["id_A"], r["id_B"], r["moment"]): r["distance_km"] for r in found.collect()}
+    want = _brute([(r["norad_id"], r["moment"], r["x_km"], r["y_km"], r["z_km"]) for r in states.collect()], 400.0)
+    assert got.keys() == want.keys() and len(want) > 10
