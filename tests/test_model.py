@@ -81,3 +81,23 @@ def test_score_reads_features_by_name(spark):
 def test_missing_model_is_an_error(spark, tmp_path):
     with pytest.raises(training.ModelNotFoundError):
         training.load_model(spark, str(tmp_path / "nowhere"))
+
+
+def test_forest_grows_some_trees_at_a_time_on_all_rows(spark, tmp_path, monkeypatch):
+    grown = []
+
+    def forest(seed, trees):
+        grown.append(trees)
+        return random_forest(seed, trees)
+
+    random_forest = mdl.random_forest
+    monkeypatch.setattr(mdl, "random_forest", forest)
+    monkeypatch.setattr(mdl, "FOREST_TREES", 5)
+    monkeypatch.setattr(mdl, "TREES_TOGETHER", 2)
+    events = _events(spark)
+    split = mdl.stratified_split(events, mdl.test_quota(mdl.collect_class_counts(events))).cache()
+    found = training.forest_predictions(split, str(tmp_path / "votes")).collect()
+    assert grown == [2, 2, 1]
+    assert {r["event_id"] for r in found} == {r["event_id"] for r in split.where("is_test").collect()}
+    assert all(0 <= r["probability"] <= 1 and r["prediction"] == (r["probability"] > 0.5) for r in found)
+    assert any(r["prediction"] == 1 for r in found if r["is_high_risk"] == 1)
