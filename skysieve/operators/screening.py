@@ -9,7 +9,7 @@ from skysieve.functions.time import jd_from_unix_seconds
 from skysieve.operators.proximity import (SCREEN_RADIUS_KM, close_pairs, closest_per_pair,
                                           pairs_with)
 from skysieve.operators.refine import refine_passes
-from skysieve.operators.states import failed_tracks, usable_states
+from skysieve.operators.states import POSITION, current_states, failed_tracks, position_failed, usable_states
 
 CANDIDATE_COLUMNS = ["id_A", "id_B", "approx_tca_ts", "approx_tca_jd", "coarse_distance_km"]
 
@@ -29,6 +29,17 @@ def candidates_from_states(states: DataFrame, radius_km: float = SCREEN_RADIUS_K
         F.col("distance_km").alias("coarse_distance_km"))
 
 
+def close_pairs_at(deliveries: DataFrame, times: DataFrame, radius_km: float = SCREEN_RADIUS_KM) -> DataFrame:
+    """Every close pair of current states at the coarse ``times`` (``epoch_ts``), whether or not a track fails elsewhere.
+
+    Positions are dealt out once, by time. Each object's current one is chosen where its neighbours are searched.
+    """
+    rows = deliveries.select("norad_id", "epoch_ts", "received_ts", "provider", "state_id", *POSITION)
+    dealt = rows.join(times, "epoch_ts", "left_semi").repartition("epoch_ts")
+    states = current_states(dealt, POSITION).where(~position_failed()).sortWithinPartitions("epoch_ts")
+    return close_pairs(states, radius_km, "norad_id", "epoch_ts", slice_col="epoch_ts")
+
+
 def close_passes(states: DataFrame, step_s: int = 60, radius_km: float = SCREEN_RADIUS_KM) -> DataFrame:
     """Every separate pass of each close pair, refined to one second.
 

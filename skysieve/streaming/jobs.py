@@ -35,9 +35,9 @@ from skysieve.operators import catalog as cat
 from skysieve.operators import elements as el
 from skysieve.operators import states as st
 from skysieve.operators.features import add_features
-from skysieve.operators.proximity import SCREEN_RADIUS_KM, close_pairs, closest_per_pair
+from skysieve.operators.proximity import SCREEN_RADIUS_KM, closest_per_pair
 from skysieve.operators.refine import EVENT_GATE_KM, refine_from_states
-from skysieve.operators.screening import CANDIDATE_COLUMNS
+from skysieve.operators.screening import CANDIDATE_COLUMNS, close_pairs_at
 from skysieve.functions.time import jd_from_unix_seconds
 from skysieve.plans.alerting import rank_alerts
 from skysieve.streaming.batch_log import DEFAULT_MAX_LIVE, BatchLog, VersionedTable
@@ -219,7 +219,7 @@ class StateStream:
     def _screen_touched_times(self, deliveries: DataFrame, batch_id: int) -> None:
         """Re-screen every coarse time this batch delivered a state for.
 
-        The states at those times are merged from the log's partitions of the
+        The states at those times come from the log's partitions of the
         touched days, so the new pairs are exactly what a full screen finds at those times now; they
         supersede every older version at the same times, including times
         where a correction moved a pair apart and no pair is left.
@@ -230,10 +230,7 @@ class StateStream:
         try:
             days = [r[0] for r in touched.select(F.to_date("epoch_ts")).distinct().collect()]
             of_days = self.states.read().where(F.col("epoch_day").isin(days))
-            at_touched = of_days.join(touched, "epoch_ts", "left_semi")
-            screen = st.screening_states(st.merge_states(at_touched), self.step_s)
-            screen = screen.where(~st.position_failed())  # else they would all meet in one cell
-            pairs = close_pairs(screen, self.radius_km, "norad_id", "epoch_ts")
+            pairs = close_pairs_at(of_days, touched, self.radius_km)
             version = F.lit(int(batch_id)).cast("bigint").alias("version")
             self.pairs.append(pairs.select("*", version), batch_id)
             self.screened.append(touched.select("epoch_ts", version), batch_id)
@@ -252,8 +249,7 @@ class StateStream:
         """Candidates from the newest screen of every coarse time, failed objects left out."""
         latest = self.screened.read().groupBy("epoch_ts").agg(F.max("version").alias("version"))
         pairs = self.pairs.read().join(latest, ["epoch_ts", "version"], "left_semi")
-        screen = st.screening_states(self.current_states(), self.step_s)
-        failed = st.failed_tracks(screen).select("norad_id")
+        failed = st.failed_objects(self.states.read(), self.step_s)
         pairs = (pairs.join(failed.withColumnRenamed("norad_id", "id_A"), "id_A", "left_anti")
                  .join(failed.withColumnRenamed("norad_id", "id_B"), "id_B", "left_anti"))
         best = closest_per_pair(pairs, "epoch_ts")

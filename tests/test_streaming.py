@@ -59,6 +59,27 @@ def test_stream_resumes_and_equals_batch_merge(spark, tmp_path, max_live):
             assert log.live_folder_count() <= 2
 
 
+def test_touched_times_are_screened_with_one_shuffle(spark, capsys):
+    from skysieve.operators.screening import close_pairs_at
+
+    nan = float("nan")
+    rows = [*FIRST, *SECOND, _row(7, 13, 0, nan, 1), _row(8, 14, 0, 7000.5, 1), _row(9, 14, 0, 9000.0, 2, "p2")]
+    deliveries = spark.createDataFrame(rows, EPHEMERIS)
+    pairs = close_pairs_at(deliveries, spark.createDataFrame([(T0,)], "epoch_ts timestamp").hint("broadcast"))
+    capsys.readouterr()
+    pairs.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    found = {(r["id_A"], r["id_B"], r["epoch_ts"]): r["distance_km"] for r in pairs.collect()}
+    assert found == {(10, 11, T0): 3.0, (10, 12, T0): 1.0, (11, 12, T0): 2.0}
+
+
+def test_only_current_samples_fail_an_object(spark):
+    nan = float("nan")
+    rows = [*FIRST, _row(5, 10, 0, nan, 0), _row(6, 11, 1, nan, 2), _row(7, 12, 0.5, nan, 1)]
+    deliveries = spark.createDataFrame(rows, EPHEMERIS)
+    assert [r["norad_id"] for r in st.failed_objects(deliveries).collect()] == [11]  # 10 was corrected, 12 is off the grid
+
+
 def test_catalog_stream_compaction_keeps_the_current_catalog(spark, tmp_path, sf001):
     from skysieve.operators import elements as el
     from skysieve.plans.catalog import current_catalog
