@@ -30,13 +30,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
-from skysieve import schemas
+from skysieve import schemas, stages
 from skysieve.operators import catalog as cat
 from skysieve.operators import elements as el
 from skysieve.operators import states as st
 from skysieve.operators.features import add_features
 from skysieve.operators.proximity import SCREEN_RADIUS_KM, closest_per_pair
-from skysieve.operators.refine import EVENT_GATE_KM, refine_from_states
+from skysieve.operators.refine import EVENT_GATE_KM, needed_states, refine_from_states
 from skysieve.operators.screening import CANDIDATE_COLUMNS, close_pairs_at
 from skysieve.functions.time import jd_from_unix_seconds
 from skysieve.plans.alerting import rank_alerts
@@ -284,6 +284,7 @@ class AlertStream:
                                   on_batch=self.refresh)
         self.events = VersionedTable(spark, folders.table("events"), schemas.EVENTS)
         self.alerts = VersionedTable(spark, folders.table("alerts"), schemas.ALERTS)
+        self.candidates = folders.table("alert_candidates")
         self.scores = folders.table("alert_scores")
 
     def _catalog_batch(self, lines: DataFrame, batch_id: int) -> None:
@@ -291,9 +292,14 @@ class AlertStream:
         self.refresh(batch_id)
 
     def current_events(self) -> DataFrame:
-        """Encounter events (no label) from the current candidates, states and catalog."""
-        screen = st.screening_states(self.states.current_states(), self.step_s)
-        refined = refine_from_states(self.states.current_candidates(), screen, self.step_s,
+        """Encounter events (no label) from the current candidates, states and catalog.
+
+        Candidates are written first: they tell which few states are needed, so the others aren't moved.
+        """
+        candidates = stages.written(self.states.current_candidates(), self.candidates)
+        needed = needed_states(candidates, self.step_s).select("norad_id", "epoch_ts")
+        deliveries = self.states.states.read().join(needed, ["norad_id", "epoch_ts"], "left_semi")
+        refined = refine_from_states(candidates, st.screening_states(deliveries, self.step_s), self.step_s,
                                      gate_km=self.gate_km)
         return add_features(refined, self.catalog.current(), with_label=False)
 

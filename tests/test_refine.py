@@ -47,3 +47,16 @@ def test_missing_states_skip_fine_times_and_gate_drops_far_pairs(spark):
     assert refine_from_states(candidates, states).count() == 0
     lone = spark.createDataFrame([(1, 3, approx)], "id_A bigint, id_B bigint, approx_tca_ts timestamp")
     assert refine_from_states(lone, states).count() == 0
+
+
+def test_needed_states_are_enough(spark):
+    from skysieve.operators.refine import needed_states
+
+    a = _linear(1, (7000.0 - 7.5 * 250, 0.0, 0.0), (7.5, 0.0, 0.0), range(0, 20))
+    b = _linear(2, (7000.0, 0.6, -7.5 * 250), (0.0, 0.0, 7.5), range(0, 20))
+    states = spark.createDataFrame(a + b, SCHEMA)
+    approx = (T0 + dt.timedelta(minutes=4)).replace(tzinfo=None)
+    candidates = spark.createDataFrame([(1, 2, approx)], "id_A bigint, id_B bigint, approx_tca_ts timestamp")
+    few = states.join(needed_states(candidates), ["norad_id", "epoch_ts"], "left_semi")
+    assert few.count() == 10  # five per object
+    assert refine_from_states(candidates, few).collect() == refine_from_states(candidates, states).collect()
