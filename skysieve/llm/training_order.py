@@ -8,7 +8,7 @@ by arithmetic and a stopped training run goes on where it was.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from skysieve.llm.arrow import free_memory
 from skysieve.llm.bpe import encode_documents, read_tokenizer
-from skysieve.llm.tables import documents, kept
+from skysieve.llm.tables import documents, expect_long_texts, kept
 from skysieve.session import new_run_dir, shuffle_partitions
 
 
@@ -53,34 +54,43 @@ def with_ends(ids: pa.ListArray, end_of_text: int, width: int) -> np.ndarray:
     return joined.astype(f"<u{width}")
 
 
-def pack(docs: DataFrame, end_of_text: int, length: int, width: int) -> DataFrame:
-    """Sequences of each partition's ids, with the partition's number and their place in it."""
+def _sequences(tokens: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """``columns`` and the bytes of each row of ``tokens``."""
+    data = np.ascontiguousarray(tokens)
+    fixed = pa.Array.from_buffers(pa.binary(data.shape[1] * data.itemsize), len(data), [None, pa.py_buffer(data)])
+    return pa.RecordBatch.from_pydict(columns | {"tokens": fixed.cast(pa.binary())})
+
+
+def packing(end_of_text: int, length: int = 1024, width: int = 2) -> tuple[Callable, str]:
+    """What makes sequences of a partition's ``ids``, with its number and their place in it, and their schema."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, place, rest = TaskContext.get().partitionId(), 0, np.array([], f"<u{width}")
 
         def sequences(data: np.ndarray) -> pa.RecordBatch:
-            n = len(data) // length
-            tokens = pa.Array.from_buffers(pa.binary(length * width), n, [None, pa.py_buffer(data)])
-            return pa.RecordBatch.from_pydict({
-                "part": np.full(n, part), "place": np.arange(place, place + n), "tokens": tokens.cast(pa.binary())})
+            some = data.reshape(-1, length)
+            return _sequences(some, {"part": np.full(len(some), part), "place": np.arange(place, place + len(some))})
 
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                data = np.concatenate([rest, with_ends(batch.column("ids").slice(at, 500), end_of_text, width)])
+            ids = batch.column("ids")
+            ids = ids.filter(pc.greater(pc.list_value_length(ids), 0))
+            for at in range(0, len(ids), 500):
+                data = np.concatenate([rest, with_ends(ids.slice(at, 500), end_of_text, width)])
                 whole = len(data) // length * length
                 if whole:
                     yield sequences(data[:whole])
                 place, rest = place + whole // length, data[whole:]
         if len(rest):
             yield sequences(np.pad(rest, (0, length - len(rest)), constant_values=256**width - 1))
+        free_memory()
 
-    return docs.select("ids").filter(F.size("ids") > 0).mapInArrow(run, "part bigint, place bigint, tokens binary")
+    return run, "part bigint, place bigint, tokens binary"
 
 
 def write_training_order(docs: DataFrame, path: str, end_of_text: int, length: int = 1024, key: int = 1,
                          per_shard: int = 16_384, width: int = 2) -> int:
     """Pack the token ids in column ``ids`` into sequences and write them by slot; returns their number.
 
+    ``docs`` may also be what :func:`packing` made of them, with the same arguments.
     The packed sequences are first written with their partition's number. Counts and
     slots come from that table, so they agree even if executors come or go meanwhile.
     Each document ends with the id ``end_of_text`` and the next one follows at once; only
@@ -89,7 +99,9 @@ def write_training_order(docs: DataFrame, path: str, end_of_text: int, length: i
     packed each. Folder ``shard=K`` gets slots K * per_shard onwards in one file, each as
     ``length`` little-endian unsigned integers of ``width`` bytes and a line feed.
     """
-    packed = kept(pack(docs, end_of_text, length, width), "packed-sequences")
+    if "tokens" not in docs.columns or "ids" in docs.columns:
+        docs = docs.select("ids").mapInArrow(*packing(end_of_text, length, width))
+    packed = kept(docs, "packed-sequences", compression="zstd")
     counts = packed.groupBy("part").count().orderBy("part").collect()  # one row per partition
     ends = np.cumsum([row["count"] for row in counts], dtype=np.int64)
     total = int(ends[-1]) if counts else 0
@@ -116,15 +128,17 @@ def read_training_order(spark: SparkSession, path: str, first_slot: int = 0, len
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stride = length * width + 1
         for batch in batches:
-            for shard, data in zip(*batch.to_pydict().values(), strict=True):
+            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content"), strict=True):
+                data = np.frombuffer(content.as_buffer(), np.uint8)  # not copied
                 if len(data) % stride:
                     raise ValueError(f"shard {shard} is not made of whole sequences")
                 start = max(0, first_slot - shard * per_shard)
                 for at in range(start, len(data) // stride, 1000):
-                    offsets = np.arange(at, min(at + 1000, len(data) // stride)) * stride
-                    yield pa.RecordBatch.from_pydict({
-                        "slot": shard * per_shard + offsets // stride, "shard": np.full(len(offsets), shard),
-                        "offset": offsets, "tokens": [data[i:i + stride - 1] for i in offsets]})
+                    places = np.arange(at, min(at + 1000, len(data) // stride))
+                    some = data[at * stride:(at + len(places)) * stride].reshape(-1, stride)[:, :-1]
+                    yield _sequences(some, {"slot": shard * per_shard + places, "shard": np.full(len(places), shard),
+                                            "offset": places * stride})
+        free_memory()
 
     files = spark.read.format("binaryFile").load(path)
     if "shard" not in files.columns:  # no sequences, so no folders
@@ -135,7 +149,9 @@ def read_training_order(spark: SparkSession, path: str, first_slot: int = 0, len
 
 def training_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids in training order; where each slot lies, and its tokens' checksum."""
+    expect_long_texts(spark)
     path, tokenizer = new_run_dir(spark, "training-order"), read_tokenizer()
-    ids = encode_documents(documents(spark, tables_dir), tokenizer, keep=())
-    write_training_order(ids, path, Tokenizer.from_str(tokenizer).token_to_id("<|endoftext|>"))
+    end_of_text = Tokenizer.from_str(tokenizer).token_to_id("<|endoftext|>")
+    sequences = encode_documents(documents(spark, tables_dir), tokenizer, keep=(), then=packing(end_of_text))
+    write_training_order(sequences, path, end_of_text)
     return read_training_order(spark, path).select("slot", "shard", "offset", F.crc32("tokens").alias("crc32"))

@@ -35,6 +35,15 @@ def test_long_words_equal_one_encoding(codec):
     assert codec.encode_unsplit(mixed) == codec.tokenizer.encode(mixed, add_special_tokens=False).ids
 
 
+def test_words_are_encoded_by_piece(codec):
+    """Words with the same pieces share them, so a corpus has far fewer pieces to encode than words."""
+    fresh = BpeCodec(read_tokenizer())
+    words = [f"{a}{b}{c}" for a in ("It's", "Größe", "x<|endoftext|>", "a_b") for b in ",.;!?" for c in ("", "No", "7z")]
+    assert [i.tolist() for i in fresh.encode([" ".join(words)])] == [
+        codec.tokenizer.encode(" ".join(words), add_special_tokens=False).ids]
+    assert len(fresh.words) < len(words)
+
+
 def test_documents(spark, odd, codec):
     rows = bpe_round_trip(spark, odd).collect()
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}

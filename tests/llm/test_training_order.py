@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skysieve.llm.bpe import encode_documents, read_tokenizer
-from skysieve.llm.training_order import permuted, read_training_order, write_training_order
+from skysieve.llm.training_order import packing, permuted, read_training_order, write_training_order
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 5, 16, 17, 1000, 65_537])
@@ -80,3 +80,15 @@ def test_no_ids(spark, tmp_path):
     spark.createDataFrame([(None,), ([],)], "ids array<int>").write.parquet(str(tmp_path / "in"))
     assert write_training_order(spark.read.parquet(str(tmp_path / "in")), str(tmp_path / "out"), END) == 0
     assert read_training_order(spark, str(tmp_path / "out")).count() == 0
+
+
+def test_packed_while_encoding(spark, tmp_path):
+    """Encoding and packing in one process gives the same shards as one after the other."""
+    docs = spark.createDataFrame([("one, two",), (None,), ("",), ("three " * 300,)], "text string").coalesce(1)
+    ids = encode_documents(docs, read_tokenizer(), keep=())
+    at_once = encode_documents(docs, read_tokenizer(), keep=(), then=packing(END, 64))
+    found = []
+    for name, rows in (("a", ids), ("b", at_once)):
+        assert write_training_order(rows, str(tmp_path / name), END, length=64) > 4
+        found.append(sorted(read_training_order(spark, str(tmp_path / name), length=64).collect()))
+    assert found[0] == found[1]
